@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -35,8 +35,16 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return f"{x:.5e}"
+    if isinstance(x, tuple):
+        return "(" + ",".join(_sortable(y) for y in x) + ")"
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
 
 
 def rows_of_spark(df):
