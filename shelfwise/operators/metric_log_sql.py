@@ -168,3 +168,12 @@ SELECT experiment_id, CAST(row_number() OVER (PARTITION BY experiment_id ORDER B
        round_number, value, id
 FROM ({_LIVE}) WHERE name = 'rmse' AND round_number IS NOT NULL
 """
+
+STREAM_METRICS = _LIVE
+
+STREAM_CURVES = f"""
+SELECT experiment_id, name, context, round_number, value, recorded_at FROM ({_LIVE})
+WHERE round_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY experiment_id, name, context, round_number
+                           ORDER BY recorded_at DESC, id DESC) = 1
+"""

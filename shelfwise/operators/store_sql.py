@@ -52,3 +52,6 @@ SELECT row_number() OVER (ORDER BY id) AS id, experiment_id, lower(name) AS name
        CAST(coalesce(round_number, 0) AS INTEGER) AS round_number, recorded_at
 FROM metrics WHERE experiment_id IN (SELECT id FROM experiments)
 """
+
+# Applying the commands to the whole table: the end state of the streamed run table.
+APPLY_TRANSITIONS_FULL = APPLY_TRANSITIONS
