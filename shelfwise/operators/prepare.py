@@ -155,8 +155,14 @@ def split_ratings(ratings: DataFrame, n_rows: int, val_ratio: float = VALIDATION
     boundary = cum.where(
         ((F.col("__start") < F.lit(cut_test)) & (F.col("__end") > F.lit(cut_test)))
         | ((F.col("__start") < F.lit(cut_val)) & (F.col("__end") > F.lit(cut_val)))
-    ).select("__bucket", "__start").collect()
+    ).select("__bucket", "__start", "__n").collect()
     starts = {int(r["__bucket"]): int(r["__start"]) for r in boundary}
+    # Edge rows are ranked together in hash order, so bucket b's rows come after those of earlier edge
+    # buckets: position = rank among edge rows - (edge rows before b) + start of b.
+    shift, before = {}, 0
+    for r in sorted(boundary, key=lambda x: int(x["__bucket"])):
+        shift[int(r["__bucket"])] = int(r["__start"]) - before
+        before += int(r["__n"])
 
     def by_rank(rank_col):
         return (F.when(rank_col < F.lit(cut_test), F.lit("test"))
@@ -170,7 +176,10 @@ def split_ratings(ratings: DataFrame, n_rows: int, val_ratio: float = VALIDATION
         return plain.drop("__h", "__bucket")
     edge = with_start.where(F.col("__bucket").isin(list(starts)))
     edge = global_rank(edge, [F.col("__h").asc(), F.col("rating").asc()], "__r")
-    edge = edge.withColumn("split", by_rank(F.col("__start") + F.col("__r"))).drop("__start", "__end", "__r")
+    offset = F.lit(None).cast("long")
+    for bucket, value in shift.items():
+        offset = F.when(F.col("__bucket") == F.lit(bucket), F.lit(value)).otherwise(offset)
+    edge = edge.withColumn("split", by_rank(offset + F.col("__r"))).drop("__start", "__end", "__r")
     return plain.unionByName(edge).drop("__h", "__bucket")
 
 
