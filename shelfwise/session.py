@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -63,14 +62,12 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and return it with a short lineage.
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
-    The frame is cached while it is written, so the checkpoint does not compute
-    it a second time; the cache is dropped once the files exist.
+    The returned frame has a one-step lineage, survives executor loss (the
+    files are in the shared folder) and counts cheaply from Parquet footers.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = work_path(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
