@@ -29,8 +29,9 @@ METADATA = "metadata"
 def write_dataset(output_dir: str, rows: DataFrame, users: DataFrame, items: DataFrame, metadata: dict) -> None:
     """Write the split rows, both dictionaries and, last, the metadata document."""
     spark = rows.sparkSession
+    # Each task writes its own rows of every split (the writer sorts a task's rows by split);
+    # shuffling by split would send the whole training split through one task.
     (rows.select("user_id", "book_id", "user_idx", "item_idx", "rating", "split")
-     .repartition("split")
      .write.mode("overwrite").partitionBy("split").parquet(os.path.join(output_dir, RATINGS)))
     users.write.mode("overwrite").parquet(os.path.join(output_dir, USERS))
     items.write.mode("overwrite").parquet(os.path.join(output_dir, ITEMS))

@@ -34,7 +34,8 @@ def read_manifest(spark: SparkSession, shard_dir: str) -> dict | None:
 
 def write_shards(shard_dir: str, routed: DataFrame, assignment: DataFrame, manifest: dict) -> None:
     spark = routed.sparkSession
-    (routed.repartition("client_id", "split").write.mode("overwrite")
+    # No shuffle by (client, split): one task per client would hold a whole client's rows.
+    (routed.write.mode("overwrite")
      .partitionBy("client_id", "split").parquet(os.path.join(shard_dir, ROWS)))
     assignment.write.mode("overwrite").parquet(os.path.join(shard_dir, ASSIGNMENT))
     doc = spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string")

@@ -75,3 +75,12 @@ def diff(spark_df, con, sql, tol=1e-6):
         if len(a) != len(b) or not all(close(x, y, tol) for x, y in zip(a, b)):
             return f"row {i} differs:\n spark  {a}\n duckdb {b}"
     return None
+
+
+def assert_same_rows(left_df, right_df, tol=1e-9):
+    """Two Spark frames hold the same multiset of rows."""
+    left = sorted(rows_of_spark(left_df), key=_key)
+    right = sorted(rows_of_spark(right_df), key=_key)
+    assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
+    for a, b in zip(left, right):
+        assert close(a, b, tol), f"rows differ:\n {a}\n {b}"
