@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import global_rank, seeded_hash
 from shelfwise.functions.ratings import parse_rating, rejection_reason
-from shelfwise.session import cut
+from shelfwise.session import cut_counted
 
 DEFAULT_K = 20
 MAX_PASSES = 20
@@ -83,16 +83,14 @@ def k_core(ratings: DataFrame, k_users: int = DEFAULT_K, k_items: int | None = N
     user across tasks.
     """
     k_items = k_users if k_items is None else k_items
-    current = cut(ratings.select("user_id", "book_id", "rating"))
-    start = before = current.count()
+    current, start = cut_counted(ratings.select("user_id", "book_id", "rating"))
+    before = start
     if start == 0:
         return CoreResult(current, 0, True, 0, 0)
     passes, converged = 0, False
     while passes < max_passes:
         passes += 1
-        nxt = cut(active_items(active_users(current, k_users), k_items))
-        after = nxt.count()
-        current = nxt
+        current, after = cut_counted(active_items(active_users(current, k_users), k_items))
         if after == before:
             converged = True
             break

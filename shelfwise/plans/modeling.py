@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import model as MD
 from shelfwise.operators import training as TR
 from shelfwise.plans.preparation import Prepared, prepare_from_tables
-from shelfwise.plans.sharding import shard_dataset
+from shelfwise.plans.sharding import shards_for
 from shelfwise.session import work_path
 from shelfwise.sources import tables
 
@@ -76,7 +76,7 @@ def model_errors(spark: SparkSession, tables_dir: str, split: str = "test", per_
     if not per_client:
         return MD.error_metrics(preds).select(
             F.lit(None).cast("int").alias("client_id"), "n", "mse", "rmse", "mae")
-    sharded = shard_dataset(prepared, work_path(spark, "shards"), clients, seed)
+    sharded = shards_for(prepared, clients, seed)
     tagged = preds.join(sharded.assignment.select("user_idx", F.col("client_id").cast("int")), "user_idx")
     return MD.error_metrics(tagged, ["client_id"]).select("client_id", "n", "mse", "rmse", "mae")
 
@@ -117,7 +117,7 @@ def local_client_round(spark: SparkSession, tables_dir: str, clients: int = TR.D
     with each client's loss and train row count.
     """
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
-    sharded = shard_dataset(prepared, work_path(spark, "shards"), clients, seed)
+    sharded = shards_for(prepared, clients, seed)
     model = MD.init_model(_split(prepared, "train"), prepared.dataset.n_users, prepared.dataset.n_items,
                           n_factors, seed)
     mu, users, items = MD.sides(model)
@@ -138,7 +138,7 @@ def federated_training(spark: SparkSession, tables_dir: str, clients: int = TR.D
                        k: int = 20, model_dir: str | None = None, experiment_id: str = "federated") -> DataFrame:
     """Federated rounds over freshly written shards; the server model is written after every round."""
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
-    sharded = shard_dataset(prepared, work_path(spark, "shards"), clients, seed)
+    sharded = shards_for(prepared, clients, seed)
     out = model_dir or work_path(spark, "federated-model")
 
     def save(r, model, _scores):

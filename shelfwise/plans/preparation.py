@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 from dataclasses import dataclass
 
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare as P
-from shelfwise.session import work_path
+from shelfwise.session import checkpoint_root, work_path
 from shelfwise.sources import dataset as D
 from shelfwise.sources import tables
 
@@ -60,10 +62,55 @@ def prepared_rows(prepared: Prepared) -> DataFrame:
         F.col("rating").cast("double"), "split")
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the files a frame reads: their names, sizes and modification times.
+
+    One directory listing per folder (not one call per file), so a table of
+    many files is fingerprinted with a few metadata calls.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folders: dict[str, set[str]] = {}
+    for f in df.inputFiles():
+        folder, _, name = f.rstrip("/").rpartition("/")
+        folders.setdefault(folder, set()).add(name)
+    digest = hashlib.sha256()
+    for folder in sorted(folders):
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in sorted(path.getFileSystem(conf).listStatus(path), key=lambda st: st.getPath().getName()):
+            name = status.getPath().getName()
+            if name in folders[folder]:
+                digest.update(f"{folder}/{name}:{status.getLen()}:{status.getModificationTime()};".encode())
+    return digest.hexdigest()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def prepare_from_tables(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K,
-                        seed: int = P.DEFAULT_SEED, output_dir: str | None = None) -> Prepared:
+                        seed: int = P.DEFAULT_SEED, output_dir: str | None = None,
+                        reuse: bool = True) -> Prepared:
+    """Prepare the interactions table of a tables folder, or reopen the dataset already prepared from it.
+
+    With ``reuse`` and no ``output_dir``, the dataset lives in a folder of the
+    shared checkpoint folder named by the input files' fingerprint and the
+    settings; a complete one (its metadata is written last) is opened instead
+    of being prepared again.  An incomplete one is left alone and a fresh
+    folder is used.
+    """
+    inter = tables.interactions(spark, tables_dir)
+    if output_dir is None and reuse:
+        key = hashlib.sha256(json.dumps(
+            [input_fingerprint(inter), k, seed, P.VALIDATION_RATIO, P.TEST_RATIO, P.MAX_PASSES]).encode())
+        shared = os.path.join(checkpoint_root(spark), "shelfwise-datasets", f"dataset-{key.hexdigest()[:24]}")
+        if path_exists(spark, os.path.join(shared, D.METADATA)):
+            return Prepared(shared, D.open_dataset(spark, shared))
+        output_dir = work_path(spark, "dataset") if path_exists(spark, shared) else shared
     out = output_dir or work_path(spark, "dataset")
-    return prepare_dataset(tables.interactions(spark, tables_dir), out, k=k, seed=seed)
+    return prepare_dataset(inter, out, k=k, seed=seed)
 
 
 # ---- jobs of (spark, tables folder) -------------------------------------------------------------
@@ -97,18 +144,22 @@ def rejection_counts(rejected: DataFrame) -> DataFrame:
 
 
 def prepared_dataset(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K, seed: int = P.DEFAULT_SEED) -> DataFrame:
-    """Prepare and write a dataset from the interactions table; returns its rows as written."""
-    return prepared_rows(prepare_from_tables(spark, tables_dir, k, seed))
+    """Prepare and write a new dataset from the interactions table; returns its rows as written."""
+    return prepared_rows(prepare_from_tables(spark, tables_dir, k, seed, reuse=False))
 
 
 def prepared_split_profile(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K,
                            seed: int = P.DEFAULT_SEED) -> DataFrame:
-    """Per split of a freshly prepared dataset: size, mean, spread, users and dimensions."""
+    """Per split of the dataset prepared from the tables: size, mean, spread, users and dimensions."""
     return P.split_profile(prepared_rows(prepare_from_tables(spark, tables_dir, k, seed)))
 
 
 def loaded_dataset_summary(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K,
                            seed: int = P.DEFAULT_SEED) -> DataFrame:
-    """Prepare a dataset, open it again from disk with all checks, and report its summary row."""
+    """Open the dataset prepared from the tables (preparing it first if there is none) and report its summary row.
+
+    The dataset is opened again from disk with all checks: every part present
+    and split sizes as the metadata states.
+    """
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
     return D.dataset_summary(D.open_dataset(spark, prepared.dataset_dir))

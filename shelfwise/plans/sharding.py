@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import shards as SH
-from shelfwise.plans.preparation import Prepared, prepare_from_tables, prepared_rows
+from shelfwise.plans.preparation import Prepared, path_exists, prepare_from_tables, prepared_rows
 from shelfwise.session import work_path
 from shelfwise.sources import shards as SS
 
@@ -40,10 +40,28 @@ def shard_dataset(prepared: Prepared, shard_dir: str, k: int = SH.DEFAULT_CLIENT
     return Sharded(shard_dir, rows, assignment, existing)
 
 
+def shards_for(prepared: Prepared, k: int = SH.DEFAULT_CLIENTS, seed: int = 42) -> Sharded:
+    """The K client shards of a prepared dataset, reused when they were written before.
+
+    Shards live beside their dataset, named by K and the seed; a folder there
+    that holds no matching manifest is left alone and fresh shards are written
+    elsewhere.
+    """
+    spark = prepared.dataset.ratings.sparkSession
+    shard_dir = f"{prepared.dataset_dir.rstrip('/')}-shards/clients-{k}-seed-{seed}"
+    manifest = SS.read_manifest(spark, shard_dir)
+    matches = manifest is not None and manifest.get("dataset") == prepared.dataset_dir \
+        and manifest.get("seed") == seed and manifest.get("clients") == k
+    if not matches and path_exists(spark, shard_dir):
+        shard_dir = work_path(spark, "shards")
+    return shard_dataset(prepared, shard_dir, k, seed)
+
+
 def shard_from_tables(spark: SparkSession, tables_dir: str, k: int = SH.DEFAULT_CLIENTS, seed: int = 42,
                       data_k: int = 20) -> tuple[Prepared, Sharded]:
+    """The dataset prepared from the tables and its K client shards."""
     prepared = prepare_from_tables(spark, tables_dir, data_k, seed)
-    return prepared, shard_dataset(prepared, work_path(spark, "shards"), k, seed)
+    return prepared, shards_for(prepared, k, seed)
 
 
 def client_shards(spark: SparkSession, tables_dir: str, k: int = SH.DEFAULT_CLIENTS, seed: int = 42) -> DataFrame:
@@ -62,7 +80,7 @@ def manifest_total_users(spark: SparkSession, manifest: dict) -> DataFrame:
 
 
 def shard_problems(spark: SparkSession, tables_dir: str, k: int = SH.DEFAULT_CLIENTS, seed: int = 42) -> DataFrame:
-    """Check freshly written shards: disjoint clients, every assigned user present, totals as in the manifest."""
+    """Check the written shards: disjoint clients, every assigned user present, totals as in the manifest."""
     _, sharded = shard_from_tables(spark, tables_dir, k, seed)
     return SH.verify_shards(sharded.rows, sharded.assignment, manifest_total_users(spark, sharded.manifest))
 

@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -71,3 +72,12 @@ def cut(df: DataFrame) -> DataFrame:
     path = work_path(spark, "cut")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut`` that also returns the number of rows written, observed during the write itself."""
+    spark = df.sparkSession
+    path = work_path(spark, "cut")
+    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
