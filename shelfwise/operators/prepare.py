@@ -264,3 +264,45 @@ def split_profile(prepared: DataFrame) -> DataFrame:
         "rating_mean", "rating_std",
         F.coalesce("distinct_users", F.lit(0)).cast("long").alias("distinct_users"),
         F.col("n_users").cast("long"), F.col("n_items").cast("long"))
+
+
+def rating_histogram(explicit: DataFrame, core: DataFrame) -> DataFrame:
+    """Per rating value: explicit ratings before and after the k-core and the value's share of each side.
+
+    Every value left after filtering was there before, so the before side
+    lists all values; a value the k-core removed entirely has 0 after.  Shares
+    are NULL when their side is empty.
+    """
+    before = explicit.groupBy("rating").agg(F.count(F.lit(1)).alias("before_count"))
+    after = core.groupBy("rating").agg(F.count(F.lit(1)).alias("after_count"))
+    totals = explicit.agg(F.count(F.lit(1)).alias("__before_total")).crossJoin(
+        core.agg(F.count(F.lit(1)).alias("__after_total")))
+    # totals is one row
+    joined = before.join(after, "rating", "left").crossJoin(F.broadcast(totals))
+    after_count = F.coalesce(F.col("after_count"), F.lit(0)).cast("long")
+    return joined.select(
+        F.col("rating").cast("double"),
+        F.col("before_count").cast("long"),
+        after_count.alias("after_count"),
+        F.try_divide(F.col("before_count").cast("double"), F.col("__before_total")).alias("before_share"),
+        F.when(F.col("__after_total") > 0,
+               F.try_divide(after_count.cast("double"), F.col("__after_total"))).alias("after_share"))
+
+
+def item_popularity_profile(core: DataFrame) -> DataFrame:
+    """Per item of the k-core: rating count, mean rating, share of all its ratings and popularity rank.
+
+    Rank 1 is the most rated item; equal counts are ordered by book id as
+    text.  The rank is a scalable global rank, so the ordering never runs in
+    a single task.
+    """
+    per_item = core.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("rating_mean"))
+    total = core.agg(F.count(F.lit(1)).alias("__total"))
+    # total is one row
+    shared = per_item.crossJoin(F.broadcast(total)).withColumn(
+        "share", F.col("ratings").cast("double") / F.col("__total"))
+    ranked = global_rank(shared, [F.col("ratings").desc(), F.col("book_id").asc()], "__pos")
+    return ranked.select(
+        "book_id", F.col("ratings").cast("long"), "rating_mean", "share",
+        (F.col("__pos") + 1).cast("long").alias("popularity_rank"))

@@ -82,3 +82,21 @@ WHERE rating IS NULL OR {_TRIMMED} = ''
    OR NOT isfinite(try_cast({_TRIMMED} AS DOUBLE))
    OR try_cast({_TRIMMED} AS DOUBLE) <= 0
 """
+
+RATING_HISTOGRAM = _core_ctes() + """,
+e AS (SELECT * FROM finite WHERE rating > 0),
+b AS (SELECT rating, count(*) AS before_count FROM e GROUP BY rating),
+a AS (SELECT rating, count(*) AS after_count FROM core GROUP BY rating),
+t AS (SELECT (SELECT count(*) FROM e) AS bt, (SELECT count(*) FROM core) AS at)
+SELECT b.rating, b.before_count, coalesce(a.after_count, 0) AS after_count,
+       b.before_count / t.bt AS before_share,
+       CASE WHEN t.at > 0 THEN coalesce(a.after_count, 0) / t.at END AS after_share
+FROM b LEFT JOIN a ON a.rating = b.rating CROSS JOIN t
+"""
+
+ITEM_POPULARITY = _core_ctes() + """,
+per_item AS (SELECT book_id, count(*) AS ratings, avg(rating) AS rating_mean FROM core GROUP BY book_id)
+SELECT book_id, ratings, rating_mean, ratings / (SELECT count(*) FROM core) AS share,
+       row_number() OVER (ORDER BY ratings DESC, book_id ASC) AS popularity_rank
+FROM per_item
+"""

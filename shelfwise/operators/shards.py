@@ -103,3 +103,30 @@ def client_ratings(shards: DataFrame, client_id: int) -> DataFrame:
     return mine.crossJoin(F.broadcast(counts)).select(
         F.col("user_idx").cast("long"), F.col("item_idx").cast("long"), F.col("rating").cast("double"), "split",
         "n_rows", "n_users")
+
+
+def shard_balance(shards: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Per client: users, train rows and distinct train items, each also as a share of the whole.
+
+    Near-equal user counts can still leave uneven data: a client of heavy
+    readers holds more rows, and a client's item coverage decides how much of
+    the item side it can update.  ``item_share`` is the client's distinct
+    train items over the distinct train items of all clients.
+    """
+    train = shards.where(F.col("split") == "train")
+    users = assignment.groupBy("client_id").agg(F.count(F.lit(1)).alias("users"))
+    per_client = train.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.count_distinct("item_idx").alias("items"))
+    totals = train.agg(F.count(F.lit(1)).alias("__rows"), F.count_distinct("item_idx").alias("__items")).crossJoin(
+        assignment.agg(F.count(F.lit(1)).alias("__users")))
+    # totals is one row
+    joined = users.join(per_client, "client_id", "left").crossJoin(F.broadcast(totals))
+    rows = F.coalesce(F.col("train_rows"), F.lit(0)).cast("long")
+    items = F.coalesce(F.col("items"), F.lit(0)).cast("long")
+    return joined.select(
+        F.col("client_id").cast("int"), F.col("users").cast("long"),
+        F.try_divide(F.col("users").cast("double"), F.col("__users")).alias("user_share"),
+        rows.alias("train_rows"),
+        F.when(F.col("__rows") > 0, F.try_divide(rows.cast("double"), F.col("__rows"))).alias("train_share"),
+        items.alias("items"),
+        F.when(F.col("__items") > 0, F.try_divide(items.cast("double"), F.col("__items"))).alias("item_share"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare as P
-from shelfwise.session import checkpoint_root, work_path
+from shelfwise.session import checkpoint_root, path_exists, work_path
 from shelfwise.sources import dataset as D
 from shelfwise.sources import tables
 
@@ -85,11 +85,6 @@ def input_fingerprint(df: DataFrame) -> str:
     return digest.hexdigest()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
-
-
 def prepare_from_tables(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K,
                         seed: int = P.DEFAULT_SEED, output_dir: str | None = None,
                         reuse: bool = True) -> Prepared:
@@ -163,3 +158,14 @@ def loaded_dataset_summary(spark: SparkSession, tables_dir: str, k: int = P.DEFA
     """
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
     return D.dataset_summary(D.open_dataset(spark, prepared.dataset_dir))
+
+
+def core_rating_histogram(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K) -> DataFrame:
+    """How the k-core shifts the rating distribution: explicit ratings per value before and after."""
+    explicit = P.explicit_ratings(tables.interactions(spark, tables_dir))
+    return P.rating_histogram(explicit, P.k_core(explicit, k).ratings)
+
+
+def core_item_popularity(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K) -> DataFrame:
+    """The items that dominate training: per k-core item, its rating count, mean, share and rank."""
+    return P.item_popularity_profile(P.k_core(P.explicit_ratings(tables.interactions(spark, tables_dir)), k).ratings)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import shards as SH
-from shelfwise.plans.preparation import Prepared, path_exists, prepare_from_tables, prepared_rows
-from shelfwise.session import work_path
+from shelfwise.plans.preparation import Prepared, prepare_from_tables, prepared_rows
+from shelfwise.session import path_exists, work_path
 from shelfwise.sources import shards as SS
 
 
@@ -89,3 +89,9 @@ def one_client_ratings(spark: SparkSession, tables_dir: str, client_id: int = 0,
                        seed: int = 42) -> DataFrame:
     _, sharded = shard_from_tables(spark, tables_dir, k, seed)
     return SH.client_ratings(SS.read_client(spark, sharded.shard_dir, client_id), client_id)
+
+
+def client_balance(spark: SparkSession, tables_dir: str, k: int = SH.DEFAULT_CLIENTS, seed: int = 42) -> DataFrame:
+    """How evenly the written shards spread users, train rows and items over the K clients."""
+    _, sharded = shard_from_tables(spark, tables_dir, k, seed)
+    return SH.shard_balance(sharded.rows, sharded.assignment)

@@ -19,14 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shelfwise.session import path_exists
+
 ROWS = "rows"
 ASSIGNMENT = "assignment"
 MANIFEST = "manifest"
 
 
 def read_manifest(spark: SparkSession, shard_dir: str) -> dict | None:
+    """The manifest of a shard folder, or None when there is none (shards not written, or incomplete)."""
+    path = os.path.join(shard_dir, MANIFEST)
+    if not path_exists(spark, path):
+        return None
     try:
-        lines = spark.read.text(os.path.join(shard_dir, MANIFEST)).collect()  # one small document
+        lines = spark.read.text(path).collect()  # one small document
     except AnalysisException:
         return None
     return json.loads(lines[0]["value"]) if lines else None

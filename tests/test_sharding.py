@@ -62,3 +62,25 @@ def test_client_ratings_counts(spark):
     mine = SH.client_ratings(routed, 0).collect()
     assert len(mine) == mine[0]["n_rows"] == 35 and mine[0]["n_users"] == 5
     assert SH.client_ratings(routed, 7).count() == 0
+
+
+def test_shard_balance_matches_brute_force(spark):
+    # Hand-built shards: repeated rows, an item shared by clients, a client holding only validation rows.
+    shards = [(0, 1, 7, 4.0, "train"), (0, 1, 7, 4.0, "train"), (0, 2, 8, 3.0, "train"),
+              (0, 2, 9, 5.0, "validation"), (1, 3, 7, 2.0, "train"), (1, 3, 10, 1.0, "train"),
+              (1, 4, 11, 4.0, "train"), (2, 5, 12, 3.0, "validation")]
+    assignment = [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2), (6, 2)]
+    rows = spark.createDataFrame(shards, "client_id int, user_idx long, item_idx long, rating double, split string")
+    assign = spark.createDataFrame(assignment, "user_idx long, client_id int")
+    got = {r["client_id"]: r for r in SH.shard_balance(rows, assign).collect()}
+    train = [s for s in shards if s[4] == "train"]
+    all_items = {s[2] for s in train}
+    for c in (0, 1, 2):
+        mine = [s for s in train if s[0] == c]
+        users = sum(1 for _, a in assignment if a == c)
+        r = got[c]
+        assert r["users"] == users and r["user_share"] == pytest.approx(users / len(assignment))
+        assert r["train_rows"] == len(mine) and r["train_share"] == pytest.approx(len(mine) / len(train))
+        items = {s[2] for s in mine}
+        assert r["items"] == len(items) and r["item_share"] == pytest.approx(len(items) / len(all_items))
+    assert set(got) == {0, 1, 2}
