@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_SHIPPED: set[str] = set()
 
 
 def local_session(app_name: str = "shelfwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -87,3 +89,29 @@ def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
     seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.read.parquet(path), int(seen.get["rows"])
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application.
+
+    Python code that runs inside tasks (the batched ridge solver, the stateful
+    stream folds) is pickled by reference to its module, so the workers must
+    be able to import ``shelfwise``.  The package's modules are zipped on the
+    driver and added with ``addPyFile``, which Spark serves to every executor;
+    a deployment that already ships the package (``--py-files``, an installed
+    wheel) gets the same code again.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="shelfwise-lib-"), "shelfwise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
