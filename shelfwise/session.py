@@ -95,7 +95,7 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application.
 
     Python code that runs inside tasks (the batched ridge solver, the stateful
-    stream folds) is pickled by reference to its module, so the workers must
+    stream folds) is pickled as its module and name, so the workers must
     be able to import ``shelfwise``.  The package's modules are zipped on the
     driver and added with ``addPyFile``, which Spark serves to every executor;
     a deployment that already ships the package (``--py-files``, an installed
