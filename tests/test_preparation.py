@@ -1,5 +1,9 @@
 """Small hand-checked cases and laws of rating preparation."""
 
+import os
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +103,22 @@ def test_validate_dataset_order_of_checks():
     with pytest.raises(ValueError, match="items"):
         P.validate_dataset(150, 10, 1500)
     P.validate_dataset(150, 100, 1500)
+
+
+def test_prepared_dataset_is_reused_until_the_input_changes(spark, sf001):
+    import shutil
+    import tempfile
+    from shelfwise.plans import preparation as PP
+    folder = tempfile.mkdtemp(prefix="shelfwise-tables-")
+    source = os.path.join(sf001, "interactions.parquet")
+    target = os.path.join(folder, "interactions.parquet")
+    shutil.copy(source, target)
+    first = PP.prepare_from_tables(spark, folder)
+    again = PP.prepare_from_tables(spark, folder)
+    assert again.dataset_dir == first.dataset_dir
+    # Rewrite the copied input, in place, with fewer rows: the earlier dataset must not be reused.
+    table = pq.read_table(target)
+    pq.write_table(table.filter(pc.greater(table["user_id"], "1")), target)
+    changed = PP.prepare_from_tables(spark, folder)
+    assert changed.dataset_dir != first.dataset_dir
+    assert changed.dataset.ratings.count() != first.dataset.ratings.count()
