@@ -62,11 +62,12 @@ def prepared_rows(prepared: Prepared) -> DataFrame:
         F.col("rating").cast("double"), "split")
 
 
-def input_fingerprint(df: DataFrame) -> str:
+def input_fingerprint(df: DataFrame) -> str | None:
     """A digest of the files a frame reads: their names, sizes and modification times.
 
     One directory listing per folder (not one call per file), so a table of
-    many files is fingerprinted with a few metadata calls.
+    many files is fingerprinted with a few metadata calls.  None when the
+    frame reads no files, so nothing can be said about its content.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -75,6 +76,8 @@ def input_fingerprint(df: DataFrame) -> str:
     for f in df.inputFiles():
         folder, _, name = f.rstrip("/").rpartition("/")
         folders.setdefault(folder, set()).add(name)
+    if not folders:
+        return None
     digest = hashlib.sha256()
     for folder in sorted(folders):
         path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -97,9 +100,10 @@ def prepare_from_tables(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT
     folder is used.
     """
     inter = tables.interactions(spark, tables_dir)
-    if output_dir is None and reuse:
+    fingerprint = input_fingerprint(inter) if output_dir is None and reuse else None
+    if fingerprint is not None:
         key = hashlib.sha256(json.dumps(
-            [input_fingerprint(inter), k, seed, P.VALIDATION_RATIO, P.TEST_RATIO, P.MAX_PASSES]).encode())
+            [fingerprint, k, seed, P.VALIDATION_RATIO, P.TEST_RATIO, P.MAX_PASSES]).encode())
         shared = os.path.join(checkpoint_root(spark), "shelfwise-datasets", f"dataset-{key.hexdigest()[:24]}")
         if path_exists(spark, os.path.join(shared, D.METADATA)):
             return Prepared(shared, D.open_dataset(spark, shared))
