@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,6 @@ import pyarrow.compute as pc
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
-_SLICE_BYTES = 24 << 20
 
 
 class ByteTokenizer:
@@ -60,13 +58,3 @@ class ByteTokenizer:
         taken = ids.take(pa.array(index))
         starts = np.asarray(taken.offsets, np.int64)[ends + np.arange(n + 1)]
         return np.asarray(taken.flatten()), starts - starts[0]
-
-
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a text column of some megabytes each, or of one text if that is longer."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + _SLICE_BYTES, "right")))
-        yield texts.slice(at, end - at)
-        at = end

@@ -30,7 +30,7 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
     ship_library(docs.sparkSession)
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textbytes.small_batches(batches, 1):
             data, at = textbytes.batch_bytes(batch.column(1))
             ends = np.flatnonzero(data == 10)
             starts = np.concatenate([[0], ends + 1])[:-1]

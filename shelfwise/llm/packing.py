@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfwise.llm.byte_tokens import ByteTokenizer, text_slices
+from shelfwise.llm.byte_tokens import ByteTokenizer
+from shelfwise.llm.textbytes import small_batches
 from shelfwise.session import cut, ship_library
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -49,16 +50,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, id_col:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task = _tokenizer(tokenizer_dir), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for batch in batches:
-            rows, row = [], 0
-            for texts in text_slices(batch.column(1)):
-                ids, starts = tokenizer.encode(texts, closing=0)
-                for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                    for piece, (start, length) in enumerate(cut_points(end - begin, capacity)):
-                        crc = zlib.crc32(ids[begin + start:begin + start + length])
-                        rows.append((row, piece, start, length, crc, task, seen[length]))
-                        seen[length] += 1
-                    row += 1
+        for batch in small_batches(batches, 1, 24 << 20):  # large enough for words to repeat
+            rows = []
+            ids, starts = tokenizer.encode(batch.column(1), closing=0)
+            for row, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
+                for piece, (start, length) in enumerate(cut_points(end - begin, capacity)):
+                    crc = zlib.crc32(ids[begin + start:begin + start + length])
+                    rows.append((row, piece, start, length, crc, task, seen[length]))
+                    seen[length] += 1
             if rows:
                 row, *columns = zip(*rows)
                 kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]

@@ -8,8 +8,11 @@ sums, then mixed; it depends on the bytes alone, not on where they stand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
@@ -21,6 +24,18 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, or of one row with a longer text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sums = np.cumsum(lengths.astype(np.int64))
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(sums, (sums[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
@@ -49,14 +64,17 @@ def batch_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return (_LOWER[out] if lower else out), starts
 
 
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (_BASE, _INVERSE):
-        p = np.full(n, base, np.uint64)
-        if n:
-            p[0] = 1
-        both.append(np.multiply.accumulate(p))
-    return both[0], both[1]
+    """Powers of the base and of its inverse, kept for the worker's next batch."""
+    if len(_POWERS[0]) < n:
+        for i, base in enumerate((_BASE, _INVERSE)):
+            steps = np.full(n + (n >> 3), base, np.uint64)
+            steps[0] = 1
+            _POWERS[i] = np.multiply.accumulate(steps)
+    return _POWERS[0][:n], _POWERS[1][:n]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -99,10 +117,7 @@ def shingles(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
         part[:total - k] = word_hashes[k:]
         value = np.where(left > k, mix(value * _BASE + part + _U(k + 1)), value)
     keep = (left >= size) | ((left == counts[owner]) & (counts[owner] < size))
-    value, owner = value[keep], owner[keep]
-    order = np.lexsort((value, owner))
-    value, owner = value[order], owner[order]
-    if len(value):
-        new = np.concatenate([[True], (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])])
-        value, owner = value[new], owner[new]
-    return value, np.searchsorted(owner, np.arange(n + 1))
+    value = value[keep]
+    ends = np.cumsum(np.bincount(owner[keep], minlength=n))
+    sets = [np.unique(value[s:e]) for s, e in zip(np.concatenate([[0], ends])[:-1], ends)]
+    return (np.concatenate(sets) if sets else value), np.cumsum([0, *map(len, sets)])
