@@ -8,11 +8,12 @@ its rarest shingle, and documents near a region's border are copied to the
 regions of their next rarest ones, just as many as the threshold asks for: two
 documents within the threshold always share a region.
 
-Inside a region the document with the fewest rare shingles is the pivot; the
-distance of every member to it is computed exactly.  Members linked to one pivot
-are in one component and need no comparison.  The rest joins again within the
-region, where the triangle inequality leaves only pairs whose distances to the
-pivot differ by no more than the threshold.
+Inside a region the document with the fewest rare shingles is the next pivot.
+Every document is compared exactly with the most promising pivot it meets; the
+documents linked to one pivot are in one component and need no comparison among
+themselves.  Regions whose members are still in different components join again,
+each pair between components.  Bucket counts of the shingles, whose distance is
+never above that of the sets, rule out most pairs before texts are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import textbytes
@@ -43,8 +44,8 @@ def _least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
-    values, at = textbytes.shingles(*textbytes.words(batch.column("text")), words)
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    values, at = textbytes.shingles(*textbytes.words(texts), words)
     return (values[s:e] for s, e in zip(at[:-1], at[1:]))
 
 
@@ -58,7 +59,7 @@ def shingle_load(docs: DataFrame, words: int, percent: int) -> np.ndarray:
         total = np.zeros(_CELLS, np.int32)
         for batch in textbytes.small_batches(batches, 0):
             # The lowest hashes are those that an even order would choose.
-            low = [s[:2 * (len(s) - _least_overlap(len(s), percent) + 1)] for s in _sets(batch, words)]
+            low = [s[:2 * (len(s) - _least_overlap(len(s), percent) + 1)] for s in _sets(batch.column("text"), words)]
             if low:
                 total += np.bincount(_cells(np.concatenate(low)), minlength=_CELLS).astype(np.int32)
         parts = [p.tobytes() for p in total.reshape(_PARTS, -1)]
@@ -86,7 +87,7 @@ def region_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textbytes.small_batches(batches, 1):
             rows = []
-            for s in _sets(batch, words):
+            for s in _sets(batch.column("text"), words):
                 n = len(s)
                 common = steps.value[_cells(s)]
                 regions = s[np.argsort(common, kind="stable")[:n - _least_overlap(n, percent) + 1]] if n else s
@@ -102,44 +103,46 @@ def region_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(table, "id long, n long, key1 long, key2 long, regions array<long>, rare int, sketch binary")
 
 
-def _exact(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) with their exact distance; pairs that their sketches prove to be beyond twice the threshold are left out."""
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that bucket counts don't prove to be too far apart, with the similarity they allow at most."""
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.ones(len(batch), bool)
+            most = np.ones(len(batch))
             both = np.flatnonzero(np.asarray(batch["sa"].is_valid()) & np.asarray(batch["sb"].is_valid()))
             x, y = (np.frombuffer(b"".join(batch[c].take(pa.array(both)).to_pylist()), np.uint16).reshape(-1, _BUCKETS) for c in ("sa", "sb"))
-            most = np.minimum(x, y).sum(1, dtype=np.int64)  # no more shingles than this are shared
-            keep[both] = 100 * most >= percent * (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64) - most)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    sketches = sets.select("id", "sketch")
-    near = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sa")), "a")
-            .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sb")), "b")
-            .mapInArrow(possible, "a long, b long"))
-    near = cut(near)
-    ids, count = cut_counted(near.select(F.col("a").alias("id")).union(near.select("b")).distinct())
-    texts = docs.join(F.broadcast(ids) if count <= SMALL_ROWS else ids, "id", "left_semi")
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textbytes.small_batches(batches, 1):
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s.tobytes() for s in _sets(batch, words)], pa.binary())], ["id", "set"])
+            shared = np.minimum(x, y).sum(1, dtype=np.int64)  # no more shingles than this are shared
+            most[both] = shared / (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64) - shared)
+            keep = 100 * most >= percent - 1e-6
+            yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(most)], ["a", "b", "most"]).filter(pa.array(keep))
 
-    full = cut(texts.mapInArrow(shingled, "id long, set binary"))
+    return cut(pairs.join(table.select(F.col("id").alias("a"), F.col("sketch").alias("sa")), "a")
+               .join(table.select(F.col("id").alias("b"), F.col("sketch").alias("sb")), "b")
+               .mapInArrow(bounded, "a long, b long, most double"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shared, union = [], []
-            for x, y in zip(batch["xa"], batch["xb"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared.append(len(np.intersect1d(x, y, assume_unique=True)))
-                union.append(len(x) + len(y) - shared[-1])
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "shared", "total"])
 
-    return cut(near.join(full.select(F.col("id").alias("a"), F.col("set").alias("xa")), "a")
-               .join(full.select(F.col("id").alias("b"), F.col("set").alias("xb")), "b")
-               .mapInArrow(measure, "a long, b long, shared long, total long")
-               .where(F.col("shared") * 100 >= F.col("total") * percent))
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole texts are similar enough, by exact comparison of their shingle sets."""
+    ids, count = cut_counted(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    texts = cut(docs.join(F.broadcast(ids) if count <= SMALL_ROWS else ids, "id", "left_semi").dropDuplicates(["id"]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in textbytes.small_batches(batches, 2, 2 << 20):
+            keep = []
+            for x, y in zip(_sets(batch.column("ta"), words), _sets(batch.column("tb"), words)):
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return cut(pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
+               .join(texts.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
+               .select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long"))
+
+
+def _with_component(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_in``: the component of an id, or the id itself where it has no link."""
+    found = found.select(F.col("id").alias("__id"), "component")
+    return (rows.join(found, F.col(column) == F.col("__id"), "left")
+            .withColumn(f"{column}_in", F.coalesce("component", column)).drop("__id", "component"))
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,34 +151,35 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     Words are separated by ASCII white space and compare after lower-casing
     A-Z.  A text with fewer than ``words`` words is one shingle; NULL, empty and
     blank texts have none and are linked with nothing.  Ids must be whole
-    numbers; rows with a NULL id are left out; rows that repeat an id link with each other.
+    numbers and different; rows with a NULL id are left out.
     """
     ship_library(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     table = cut(region_table(docs, words, percent))
     classes = cut(table.where("n > 0").groupBy("n", "key1", "key2").agg(F.min("id").alias("first")))
-    # One document stands for all with the same set.
-    sets = cut(table.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]))
-
-    members = sets.select("id", "n", "rare", F.explode("regions").alias("region"))
-    regions = members.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("rare", "id")).alias("pivot")).where("size > 1")
-    members = cut(members.join(regions.select("region", "size", F.col("pivot.id").alias("pivot"), F.col("pivot.rare").alias("pivot_rare")), "region"))
-    stars = _exact(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), docs, sets, words, percent)
-
-    # The best pivot a member is linked to stands for the component both are in.
-    ranks = sets.select(F.col("id").alias("b"), "rare")
-    best = stars.join(ranks, "b").groupBy("a").agg(F.min(F.struct("rare", F.col("b").alias("id")))["id"].alias("hub"))
-    inner = (members.where("size > 2 and id != pivot").select("region", "id", "n")
-             .join(best, F.col("id") == F.col("a"), "left").select("region", "id", "n", F.coalesce("hub", "id").alias("hub")))
-    mixed = inner.groupBy("region").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low < high").select("region")
+
+    # One document stands for all with the same set.  A region's rows are some 30 bytes each, and its window can spill.
+    members = (table.select("id", "n", "rare", "regions").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+               .select("id", "n", "rare", F.explode("regions").alias("region")))
+    region = Window.partitionBy("region")
+    members = cut(members.select("region", "id", "n", F.count(F.lit(1)).over(region).alias("size"),
+                                 F.min(F.struct("rare", "id")).over(region)["id"].alias("pivot")).where("size > 1"))
+    stars = _possible(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), table, percent)
+    nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("most", -F.col("b"))).alias("b"))
+    links = _linked(nearest, docs, words, percent)
+    found = cut(components(links))
+
+    # Only members of different components still have to meet.
+    inner = _with_component(members.where("size > 2 and id != pivot").select("region", "id", "n"), found, "id")
+    mixed = inner.groupBy("region").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high")).where("low < high").select("region")
     inner = cut(inner.join(mixed, "region", "left_semi"))
-    left, right = (inner.select("region", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "hub"))) for side in "ab")
-    rest = (left.join(right, "region")
-            .where("id_a < id_b and hub_a != hub_b")
+    left, right = (inner.select("region", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "id_in"))) for side in "ab")
+    rest = (left.join(right, "region").where("id_a < id_b and id_in_a != id_in_b")
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = stars.select("a", "b").unionByName(_exact(rest, docs, sets, words, percent).select("a", "b"))
-    found = components(links)
+    others = _with_component(_with_component(stars, found, "a"), found, "b").where("a_in != b_in").select("a", "b")
+    others = cut(others.unionByName(_possible(rest, table, percent).select("a", "b")).distinct())
+    found = components(links.unionByName(_linked(others, docs, words, percent)))
     named = classes.join(found, F.col("first") == F.col("id"), "left").select(
         "n", "key1", "key2", F.coalesce("component", "first").alias("component"))
     return (table.select("id", "n", "key1", "key2").join(named, ["n", "key1", "key2"], "left")

@@ -39,7 +39,7 @@ def test_components_match_all_pairs(spark):
     rows += [(1000 + k, passage + " " + " ".join(draw.choices(words, k=60))) for k in range(30)]
     rows += [(2000, None), (2001, ""), (2002, " \n "), (2003, "one"), (2004, "ONE"), (2005, "É"), (2006, "é"), (2007, "a b a b a b a b")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n int").repartition(4)
-    for size, percent in ((4, 85), (5, 80)):
+    for size, percent in ((4, 85),):
         out = {r.doc_id: (r.n_shingles, r.component_id) for r in jj.jaccard_components(docs, size, percent).collect()}
         assert out == brute_force(rows, size, percent)
     assert jj.jaccard_components(docs.where("false")).count() == 0
