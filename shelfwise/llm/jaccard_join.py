@@ -29,9 +29,9 @@ from shelfwise.llm import textbytes
 from shelfwise.llm.components import components
 from shelfwise.session import cut, cut_counted, ship_library
 
-_CELLS = 1 << 20
+_CELLS = 1 << 21
 _PARTS = 64  # the cells travel in this many rows per task
-_BUCKETS = 64
+_BUCKETS = 128
 SMALL_ROWS = 2_000_000  # id lists up to this size (16 MB) are broadcast
 
 
@@ -50,7 +50,7 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def shingle_load(docs: DataFrame, words: int, percent: int) -> np.ndarray:
-    """How many documents' shingles fall into each of 2**20 cells, over the whole corpus.
+    """How many documents' shingles fall into each of 2**21 cells, over the whole corpus.
 
     It shows which shingles are common.  The table has a fixed size, and its
     mistakes cost time only: any order of shingles gives the same links.
@@ -91,10 +91,10 @@ def region_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 n = len(s)
                 common = steps.value[_cells(s)]
                 regions = s[np.argsort(common, kind="stable")[:n - _least_overlap(n, percent) + 1]] if n else s
-                sketch = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=_BUCKETS)
+                sketch = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=_BUCKETS)
                 rows.append((n, int(s.sum(dtype=np.uint64).view(np.int64)), int(textbytes.mix(s).sum(dtype=np.uint64).view(np.int64)),
                              regions.view(np.int64), int(1000 * (common == 0).mean()) if n else 0,
-                             sketch.astype(np.uint16).tobytes() if n < 60_000 else None))
+                             sketch.astype(np.uint8).tobytes() if sketch.max() < 256 else None))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
@@ -109,7 +109,7 @@ def _possible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             most = np.ones(len(batch))
             both = np.flatnonzero(np.asarray(batch["sa"].is_valid()) & np.asarray(batch["sb"].is_valid()))
-            x, y = (np.frombuffer(b"".join(batch[c].take(pa.array(both)).to_pylist()), np.uint16).reshape(-1, _BUCKETS) for c in ("sa", "sb"))
+            x, y = (np.frombuffer(b"".join(batch[c].take(pa.array(both)).to_pylist()), np.uint8).reshape(-1, _BUCKETS) for c in ("sa", "sb"))
             shared = np.minimum(x, y).sum(1, dtype=np.int64)  # no more shingles than this are shared
             most[both] = shared / (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64) - shared)
             keep = 100 * most >= percent - 1e-6
