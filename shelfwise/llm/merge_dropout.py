@@ -38,12 +38,14 @@ class DropoutEncoder:
 
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        self.pieces = [model.id_to_piece(i) for i in ids]
+        pieces = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.ids = {self.pieces[i]: i for i in plain}
-        self.scores = {self.pieces[i]: -model.get_score(i) for i in plain}
+        self.ids = {pieces[i]: i for i in plain}
+        self.scores = {pieces[i]: -model.get_score(i) for i in plain}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        self.raw = [piece.replace(SPACE, " ").encode() for piece in pieces]
+        for b, i in enumerate(self.byte_ids):
+            self.raw[i] = bytes([b])
         self.cut, self.seed = int(rate * (1 << 32)), seed
         self.known: dict[tuple[str, int], tuple[int, ...]] = {}
 
@@ -104,8 +106,7 @@ class DropoutEncoder:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The exact text that was encoded."""
-        raw = b"".join(self.bytes.get(i) or self.pieces[i].replace(SPACE, " ").encode() for i in ids)
-        return raw.decode()[1:]
+        return b"".join(map(self.raw.__getitem__, ids)).decode()[1:]
 
 
 @lru_cache(2)
