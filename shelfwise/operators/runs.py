@@ -111,8 +111,10 @@ def decode_experiments(experiments: DataFrame) -> DataFrame:
     is_obj = _is_object(F.col("config"))
 
     def setting(key: str, dtype: str) -> Column:
-        v = _config_number(key)
-        return F.when(is_obj, v.cast(dtype) if dtype == "double" else F.when(v == F.floor(v), v.cast(dtype)))
+        # A number written as JSON text is not a number, and one beyond the type's range is no setting.
+        is_text = F.col("config").rlike(f'"{key}"\\s*:\\s*"')
+        v = F.when(is_obj & ~is_text, _config_number(key))
+        return v if dtype == "double" else F.when(v == F.floor(v), v.try_cast(dtype))
 
     has_score = F.col("final_rmse").isNotNull()
     fed = F.col("experiment_type") == F.lit("federated")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ratings import trim_space
 from shelfwise.functions.ordering import global_rank
 from shelfwise.operators.histories import summary_type, text_count, text_number, uuid_from
 from shelfwise.operators.runs import EXPERIMENT_COLUMNS, N_CLIENTS_RANGE, N_FACTORS_RANGE, N_ROUNDS_RANGE
@@ -105,7 +106,7 @@ def append_metrics(incoming: DataFrame, experiments: DataFrame) -> DataFrame:
     runs = experiments.select(F.col("id").alias("experiment_id"), F.lit(True).alias("__known"))
     j = incoming.join(runs, "experiment_id", "left")
     reason = (F.when(F.col("__known").isNull(), F.lit("unknown_run"))
-              .when(F.coalesce(F.trim(F.col("name")), F.lit("")) == F.lit(""), F.lit("no_name")))
+              .when(F.coalesce(trim_space(F.col("name")), F.lit("")) == F.lit(""), F.lit("no_name")))
     return j.select("id", reason.isNull().alias("accepted"), reason.alias("reason"), *(
         F.col(c).alias(f"__{c}") for c in METRIC_COLUMNS if c != "id"))
 

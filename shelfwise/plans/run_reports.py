@@ -77,7 +77,8 @@ def export_top_runs(spark: SparkSession, tables_dir: str, field: str = "final_rm
     text = R.leaderboard_text(board)
     # At most 50 rows: one output file.
     (text.orderBy(F.col("rank").cast("int")).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("quoteAll", False).option("escape", '"').csv(os.path.join(out, "csv")))
+     .option("header", True).option("quoteAll", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(os.path.join(out, "csv")))
     if with_json:
         board.coalesce(1).write.mode("overwrite").json(os.path.join(out, "json"))
     return text

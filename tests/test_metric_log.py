@@ -52,9 +52,9 @@ def test_client_means_and_variance(spark):
 
 
 def test_metric_statistics_example(spark):
-    log = _log(spark, [("e", "rmse", v, "validation", i, None) for i, v in enumerate([1.0, 0.8, 0.6])])
+    log = _log(spark, [("e", "rmse", v, "validation", i, None) for i, v in enumerate([1.25, 0.5, 2.0, 0.75])])
     s = M.metric_statistics(log, _runs(spark, "e")).first()
-    assert (s["min_value"], s["max_value"], s["count"]) == (0.6, 1.0, 3)
+    assert (s["min_value"], s["max_value"], s["count"]) == (0.5, 2.0, 4)
 
 
 def test_best_epoch_earliest_on_ties(spark):

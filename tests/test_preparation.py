@@ -15,8 +15,7 @@ def ratings(spark, rows):
 
 
 def test_explicit_ratings_keep_positive_only(spark):
-    df = ratings(spark, [("u", "b1", "4"), ("u", "b2", "0"), ("u", "b3", "3"), ("u", "b4", "0"),
-                         ("u", "b5", "5"), ("u", "b6", "2")])
+    df = ratings(spark, [("u", f"b{i}", r) for i, r in enumerate(["0", "1", "5", "0", "0", "3", "2"])])
     assert P.explicit_ratings(df).count() == 4
 
 
@@ -33,14 +32,14 @@ def test_rejection_reasons_cover_every_row(spark):
 
 def _example(spark):
     return spark.createDataFrame(
-        [("u1", "b1", 4.0), ("u1", "b2", 3.0), ("u1", "b3", 5.0), ("u2", "b1", 4.0), ("u2", "b2", 2.0),
-         ("u2", "b1", 3.0), ("u3", "b2", 4.0)], "user_id string, book_id string, rating double")
+        [("ann", "x", 5.0), ("ann", "y", 1.0), ("ann", "x", 4.0), ("bob", "x", 2.0), ("bob", "y", 3.0),
+         ("bob", "z", 4.0), ("cyd", "z", 2.0), ("dan", "w", 3.0)], "user_id string, book_id string, rating double")
 
 
 def test_active_users_and_items_count_repeats(spark):
     df = _example(spark)
-    assert {r["user_id"] for r in P.active_users(df, 3).collect()} == {"u1", "u2"}
-    assert {r["book_id"] for r in P.active_items(df, 3).collect()} == {"b1", "b2"}
+    assert {r["user_id"] for r in P.active_users(df, 3).collect()} == {"ann", "bob"}
+    assert {r["book_id"] for r in P.active_items(df, 3).collect()} == {"x"}
 
 
 def test_k_core_two_passes(spark):
@@ -112,7 +111,7 @@ def test_prepared_dataset_is_reused_until_the_input_changes(spark, sf001):
     folder = tempfile.mkdtemp(prefix="shelfwise-tables-")
     source = os.path.join(sf001, "interactions.parquet")
     target = os.path.join(folder, "interactions.parquet")
-    shutil.copy(source, target)
+    shutil.copyfile(source, target)
     first = PP.prepare_from_tables(spark, folder)
     again = PP.prepare_from_tables(spark, folder)
     assert again.dataset_dir == first.dataset_dir
