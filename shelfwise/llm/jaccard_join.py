@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import textbytes
@@ -160,22 +160,30 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
 
     # One document stands for all with the same set.  A region's rows are some 30 bytes each, and its window can spill.
     members = (table.select("id", "n", "rare", "regions").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-               .select("id", "n", "rare", F.explode("regions").alias("region")))
+               .select("id", "n", "rare", F.posexplode("regions").alias("place", "region"))
+               .select("region", "id", "n", "rare", (F.col("n") - F.col("place")).alias("left")))
     region = Window.partitionBy("region")
-    members = cut(members.select("region", "id", "n", F.count(F.lit(1)).over(region).alias("size"),
-                                 F.min(F.struct("rare", "id")).over(region)["id"].alias("pivot")).where("size > 1"))
-    stars = _possible(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), table, percent)
+    members = cut(members.select("region", "id", "n", "left", F.count(F.lit(1)).over(region).alias("size"),
+                                 F.min(F.struct("rare", "id", "n", "left")).over(region).alias("best"))
+                  .where("size > 1").select("region", "id", "n", "left", "size", F.col("best.id").alias("pivot"),
+                                            F.col("best.n").alias("pivot_n"), F.col("best.left").alias("pivot_left")))
+
+    def can_meet(n: str, left: str, other_n: str, other_left: str) -> Column:
+        """In the first region a linked pair shares, the shingles from there on suffice for its overlap."""
+        return F.least(left, other_left) * (100 + percent) >= (F.col(n) + F.col(other_n)) * percent
+
+    stars = _possible(members.where("id != pivot").where(can_meet("n", "left", "pivot_n", "pivot_left")).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), table, percent)
     nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("most", -F.col("b"))).alias("b"))
     links = _linked(nearest, docs, words, percent)
     found = cut(components(links))
 
     # Only members of different components still have to meet.
-    inner = _with_component(members.where("size > 2 and id != pivot").select("region", "id", "n"), found, "id")
+    inner = _with_component(members.where("size > 2 and id != pivot").select("region", "id", "n", "left"), found, "id")
     mixed = inner.groupBy("region").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high")).where("low < high").select("region")
     inner = cut(inner.join(mixed, "region", "left_semi"))
-    left, right = (inner.select("region", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "id_in"))) for side in "ab")
+    left, right = (inner.select("region", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "left", "id_in"))) for side in "ab")
     rest = (left.join(right, "region").where("id_a < id_b and id_in_a != id_in_b")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            .where(can_meet("n_a", "left_a", "n_b", "left_b"))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     others = _with_component(_with_component(stars, found, "a"), found, "b").where("a_in != b_in").select("a", "b")
     others = cut(others.unionByName(_possible(rest, table, percent).select("a", "b")).distinct())
