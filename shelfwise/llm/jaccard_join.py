@@ -49,7 +49,7 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     return (values[s:e] for s, e in zip(at[:-1], at[1:]))
 
 
-def shingle_load(docs: DataFrame, words: int, percent: int) -> np.ndarray:
+def shingle_load(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents' shingles fall into each of 2**21 cells, over the whole corpus.
 
     It shows which shingles are common.  The table has a fixed size, and its
@@ -58,10 +58,8 @@ def shingle_load(docs: DataFrame, words: int, percent: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_CELLS, np.int32)
         for batch in textbytes.small_batches(batches, 0):
-            # The lowest hashes are those that an even order would choose.
-            low = [s[:2 * (len(s) - _least_overlap(len(s), percent) + 1)] for s in _sets(batch.column("text"), words)]
-            if low:
-                total += np.bincount(_cells(np.concatenate(low)), minlength=_CELLS).astype(np.int32)
+            values, _ = textbytes.shingles(*textbytes.words(batch.column("text")), words)
+            total += np.bincount(_cells(values), minlength=_CELLS).astype(np.int32)
         parts = [p.tobytes() for p in total.reshape(_PARTS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
@@ -77,12 +75,15 @@ def shingle_load(docs: DataFrame, words: int, percent: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)]) if rows else np.zeros(_CELLS, np.int64)
 
 
+def _commonness(load: np.ndarray) -> np.ndarray:
+    """Per cell 0 if its load is one that rare shingles reach by chance, else the twofold steps above that."""
+    usual, high = np.percentile(load, (50, 84))
+    return np.log2(np.maximum(1, (load - usual) / max(4, 4 * (high - usual)))).astype(np.int8)
+
+
 def region_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: set size, a 128-bit key of the set, the shingles of its regions, how rare its shingles are, a bucket sketch."""
-    load = shingle_load(docs, words, percent)
-    # Twofold steps above the usual load, so chance differences between rare shingles don't count.
-    step = np.log2(np.maximum(1, load / max(4, 2 * load.mean()))).astype(np.int8)
-    steps = docs.sparkSession.sparkContext.broadcast(step)
+    steps = docs.sparkSession.sparkContext.broadcast(_commonness(shingle_load(docs, words)))
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textbytes.small_batches(batches, 1):
