@@ -161,12 +161,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
 
     # One document stands for all with the same set.  A region's rows are some 30 bytes each, and its window can spill.
     members = (table.select("id", "n", "rare", "regions").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-               .select("id", "n", "rare", F.posexplode("regions").alias("place", "region"))
-               .select("region", "id", "n", "rare", (F.col("n") - F.col("place")).alias("left")))
+               .select("id", "n", "rare", "regions", F.posexplode("regions").alias("place", "region"))
+               .select("region", "id", "n", "rare", (F.col("n") - F.col("place")).alias("left"),
+                       F.get("regions", F.col("place") - 1).alias("before")))
     region = Window.partitionBy("region")
-    members = cut(members.select("region", "id", "n", "left", F.count(F.lit(1)).over(region).alias("size"),
+    members = cut(members.select("region", "id", "n", "left", "before", F.count(F.lit(1)).over(region).alias("size"),
                                  F.min(F.struct("rare", "id", "n", "left")).over(region).alias("best"))
-                  .where("size > 1").select("region", "id", "n", "left", "size", F.col("best.id").alias("pivot"),
+                  .where("size > 1").select("region", "id", "n", "left", "before", "size", F.col("best.id").alias("pivot"),
                                             F.col("best.n").alias("pivot_n"), F.col("best.left").alias("pivot_left")))
 
     def can_meet(n: str, left: str, other_n: str, other_left: str) -> Column:
@@ -178,13 +179,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     links = _linked(nearest, docs, words, percent)
     found = cut(components(links))
 
-    # Only members of different components still have to meet.
-    inner = _with_component(members.where("size > 2 and id != pivot").select("region", "id", "n", "left"), found, "id")
+    # Only members of different components still have to meet.  Two that come from the same region have met there.
+    inner = _with_component(members.where("size > 2 and id != pivot").select("region", "id", "n", "left", "before"), found, "id")
     mixed = inner.groupBy("region").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high")).where("low < high").select("region")
     inner = cut(inner.join(mixed, "region", "left_semi"))
-    left, right = (inner.select("region", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "left", "id_in"))) for side in "ab")
+    left, right = (inner.select("region", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "left", "before", "id_in"))) for side in "ab")
     rest = (left.join(right, "region").where("id_a < id_b and id_in_a != id_in_b")
-            .where(can_meet("n_a", "left_a", "n_b", "left_b"))
+            .where(can_meet("n_a", "left_a", "n_b", "left_b")).where("not (before_a <=> before_b) or before_a is null")
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     others = _with_component(_with_component(stars, found, "a"), found, "b").where("a_in != b_in").select("a", "b")
     others = cut(others.unionByName(_possible(rest, table, percent).select("a", "b")).distinct())
