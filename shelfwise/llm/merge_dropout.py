@@ -5,6 +5,9 @@ skipped for good if a hash of the seed, the word, the place and the merged piece
 falls below the dropout rate, so the same seed gives the same segmentation on any
 machine.  A word can be segmented in ``VARIANTS`` ways; the text and the word's
 number choose one.  Without dropout the result is SentencePiece's own.
+
+Words of up to ``SHORT`` characters are processed side by side: a step takes the
+next candidate of every word of the batch.  Longer ones have a heap each.
 """
 
 from __future__ import annotations
@@ -13,8 +16,9 @@ import heapq
 import os
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,88 +29,168 @@ from pyspark.sql.types import StructType
 from shelfwise.llm.textbytes import small_batches
 from shelfwise.session import ship_library
 
-SPACE = "▁"
+SPACE = "▁"  # how the model writes a space
 VARIANTS = 4
-_WORDS_KEPT = 300_000
+SHORT = 32
+_WORD = re.compile(f" +[^ {SPACE}]*|[^ {SPACE}]+|{SPACE}")
+_NONE = np.iinfo(np.int32).max
+_PLACE, _PIECE, _SPREAD = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93
+_ALL_BITS = (1 << 64) - 1
 
 
 class DropoutEncoder:
-    """Encodes and decodes with the pieces and scores of a SentencePiece BPE model with byte fallback."""
+    """Encodes and decodes with the pieces and scores of a SentencePiece BPE model with byte fallback.
+
+    Inside, a piece is known by its rank: the number of pieces with a better score.
+    """
 
     def __init__(self, model_file: str, rate: float, seed: int):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        pieces = [model.id_to_piece(i) for i in ids]
-        plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.ids = {pieces[i]: i for i in plain}
-        self.scores = {pieces[i]: -model.get_score(i) for i in plain}
+        pieces = [model.id_to_piece(i).replace(SPACE, " ") for i in ids]
+        plain = sorted((i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))),
+                       key=model.get_score, reverse=True)
+        self.ranks = {pieces[i]: rank for rank, i in enumerate(plain)}
+        self.ids = np.array(plain, np.int32)
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.raw = [piece.replace(SPACE, " ").encode() for piece in pieces]
+        raw = [piece.encode() for piece in pieces]
         for b, i in enumerate(self.byte_ids):
-            self.raw[i] = bytes([b])
+            raw[i] = bytes([b])
+        self.raw = pa.array(raw, pa.large_binary())
+        self.characters = np.full(0x110000, -1, np.int32)
+        joins = {}
+        for piece, rank in self.ranks.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = rank
+            for at in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:at]), self.ranks.get(piece[at:])
+                if left is not None and right is not None:
+                    joins[left * len(plain) + right] = rank
+        self.pairs = np.array(sorted(joins), np.int64)
+        self.joined = np.array([joins[pair] for pair in self.pairs.tolist()], np.int32)
         self.cut, self.seed = int(rate * (1 << 32)), seed
-        self.known: dict[tuple[str, int], tuple[int, ...]] = {}
 
-    def _word(self, word: str, variant: int) -> tuple[int, ...]:
-        """Ids of a run of spaces with the word after it; no piece reaches from a word into the next space."""
+    def _key(self, word: bytes, variant: int) -> int:
+        return zlib.crc32(word, self.seed * VARIANTS + variant)
+
+    def _long_word(self, word: str, key: int) -> list[int]:
+        """Ids of a word of any length and any characters; those the model lacks become bytes."""
         parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        scores, cut = self.scores, self.cut
-        key = zlib.crc32(word.encode(), self.seed * VARIANTS + variant) if cut else 0
-        agenda = [(scores[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in scores]
+        ranks = self.ranks
+        agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in ranks]
         heapq.heapify(agenda)
         while agenda:
-            _, i, merged = heapq.heappop(agenda)
+            rank, i, merged = heapq.heappop(agenda)
             j = after[i]
             if not parts[i] or j >= len(parts) or parts[i] + parts[j] != merged:
                 continue  # one of its parts was merged with another neighbour
-            if cut and zlib.crc32(b"%d %s" % (i, merged.encode()), key) < cut:
+            if ((key + i * _PLACE + rank * _PIECE & _ALL_BITS) * _SPREAD & _ALL_BITS) >> 32 < self.cut:
                 continue
             parts[i], parts[j], after[i] = merged, "", after[j]
             if after[j] < len(parts):
                 before[after[j]] = i
                 pair = merged + parts[after[j]]
-                if pair in scores:
-                    heapq.heappush(agenda, (scores[pair], i, pair))
+                if pair in ranks:
+                    heapq.heappush(agenda, (ranks[pair], i, pair))
             if before[i] >= 0:
                 pair = parts[before[i]] + merged
-                if pair in scores:
-                    heapq.heappush(agenda, (scores[pair], before[i], pair))
-        out: list[int] = []
-        for part in parts:
-            if part in self.ids:
-                out.append(self.ids[part])
-            elif part:
-                out += [self.byte_ids[b] for b in part.encode()]
-        return tuple(out)
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text.  The model's space sign in the text itself is written as bytes, so it stays apart from a space."""
-        if not text:
-            return []
+                if pair in ranks:
+                    heapq.heappush(agenda, (ranks[pair], before[i], pair))
         out: list[int] = []
-        turn = zlib.crc32(text.encode()) if self.cut else 0
-        for n, stretch in enumerate(text.split(SPACE)):
-            if n:
-                out += [self.byte_ids[b] for b in SPACE.encode()]
-            stretch = stretch.replace(" ", SPACE)
-            for word in re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", stretch if n else SPACE + stretch):
-                turn += 1
-                choice = (word, (turn * 0x9E3779B1 >> 16) % VARIANTS if self.cut else 0)
-                ids = self.known.get(choice)
-                if ids is None:
-                    ids = self._word(*choice)
-                    if len(self.known) >= _WORDS_KEPT:
-                        self.known.clear()
-                    if len(word) < 64:
-                        self.known[choice] = ids
-                out += ids
+        for part in filter(None, parts):
+            rank = ranks.get(part)
+            out += [self.byte_ids[b] for b in part.encode()] if rank is None else [int(self.ids[rank])]
         return out
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The exact text that was encoded."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode()[1:]
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that each two neighbours form together, or ``_NONE``."""
+        pair = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) * len(self.ids) + right)
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.joined[at], _NONE)
+
+    def _short_words(self, parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has.
+
+        ``parts`` has a row of characters per word, filled up with -1 and at least one -1 at the end.
+        """
+        n, width = parts.shape
+        after = np.tile(np.arange(1, width + 1, dtype=np.int32), (n, 1))
+        before = np.tile(np.arange(-1, width - 1, dtype=np.int32), (n, 1))
+        agenda = np.full((n, width), _NONE, np.int32)
+        agenda[:, :-1] = self._join(parts[:, :-1], parts[:, 1:])
+        word = np.arange(n)
+        while len(word):
+            i = agenda[word].argmin(1)
+            rank = agenda[word, i]
+            open_ = rank < _NONE
+            word, i, rank = word[open_], i[open_], rank[open_]
+            mixed = keys[word] + i.astype(np.uint64) * np.uint64(_PLACE) + rank.astype(np.uint64) * np.uint64(_PIECE)
+            skipped = mixed * np.uint64(_SPREAD) >> np.uint64(32) < np.uint64(self.cut)
+            agenda[word[skipped], i[skipped]] = _NONE
+            w, i, rank = word[~skipped], i[~skipped], rank[~skipped]
+            j = after[w, i]
+            k, h = after[w, j], before[w, i]
+            parts[w, i], parts[w, j] = rank, -1
+            after[w, i], before[w, k] = k, i
+            agenda[w, j] = _NONE
+            agenda[w, i] = self._join(rank, parts[w, k])
+            agenda[w, h] = np.where(h < 0, _NONE, self._join(parts[w, h], rank))  # -1 is the unused last column
+        left = parts >= 0
+        return self.ids[parts[left]], left.sum(1)
+
+    def encode_words(self, words: list[str], variants: np.ndarray) -> pa.LargeListArray:
+        """Ids of each word in the variant wanted."""
+        keys = np.fromiter(map(self._key, map(str.encode, words), variants.tolist()), np.uint64, len(words))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        characters = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        short = (lengths <= SHORT) & (np.minimum.reduceat(characters, starts) >= 0)
+        rows, ids, counts = [np.flatnonzero(~short)], [], []
+        for row in rows[0].tolist():
+            ids.append(np.array(self._long_word(words[row], int(keys[row])), np.int32))
+            counts.append([len(ids[-1])])
+        for width in (4, 8, 16, SHORT):  # words of like length together, to fill the rows well
+            some = np.flatnonzero(short & (lengths <= width) & (lengths > (width // 2 if width > 4 else 0)))
+            place = np.arange(width + 1)
+            inside = place < lengths[some, None]
+            parts = np.where(inside, characters[np.where(inside, starts[some, None] + place, 0)], -1)
+            found, count = self._short_words(parts, keys[some])
+            rows.append(some)
+            ids.append(found)
+            counts.append(count)
+        lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(np.concatenate(counts))]), np.concatenate(ids))
+        return lists.take(pa.array(np.argsort(np.concatenate(rows))))
+
+    def encode(self, texts: list[str]) -> pa.LargeListArray:
+        """Ids of each text.
+
+        A word is a run of spaces with what follows it; no piece reaches from a word into the next
+        space.  The model's space sign in the text itself is written as bytes, so it stays apart from a space.
+        """
+        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        ends = np.cumsum([0, *map(len, split)])
+        if not ends[-1]:
+            return pa.array([[] for _ in texts], pa.large_list(pa.int32()))
+        coded = pa.array(chain.from_iterable(split), pa.large_string(), size=int(ends[-1])).dictionary_encode()
+        choice = np.asarray(coded.indices, np.int64) * VARIANTS
+        if self.cut:
+            turn = np.repeat(np.array([zlib.crc32(t.encode()) for t in texts], np.uint64), np.diff(ends))
+            turn += np.arange(len(choice), dtype=np.uint64) - np.repeat(ends[:-1], np.diff(ends)).astype(np.uint64)
+            choice += (turn * np.uint64(_PLACE) >> np.uint64(40)).astype(np.int64) % VARIANTS
+        wanted, at = np.unique(choice, return_inverse=True)
+        known = coded.dictionary.to_pylist()
+        words = self.encode_words([known[i] for i in (wanted // VARIANTS).tolist()], wanted % VARIANTS).take(pa.array(at))
+        return pa.LargeListArray.from_arrays(np.asarray(words.offsets)[ends], words.values)
+
+    def decode(self, ids: pa.LargeListArray) -> list[str]:
+        """The exact texts that were encoded."""
+        offsets = np.asarray(ids.offsets)
+        pieces = self.raw.take(ids.values)
+        ends = np.asarray(pa.Array.from_buffers(pa.int64(), len(pieces) + 1, [None, pieces.buffers()[1]]))[offsets].tolist()
+        joined = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
+        return [joined[start + 1:end].decode() for start, end in zip(ends, ends[1:])]  # without the space put in front
 
 
 @lru_cache(2)
@@ -126,11 +210,9 @@ def encode_texts(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
         encoder = _encoder(model_file, rate, seed)
         for batch in small_batches(batches, 0):
             texts = [t or "" for t in batch.column(0).to_pylist()]
-            ids = [encoder.encode(t) for t in texts]
-            exact = [encoder.decode(i) == t for i, t in zip(ids, texts)]
-            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            flat = pa.array(np.concatenate([np.array(i, np.int32) for i in ids]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.ListArray.from_arrays(offsets, flat), pa.array(exact)],
+            ids = encoder.encode(texts)
+            exact = [back == text for back, text in zip(encoder.decode(ids), texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids.cast(pa.list_(pa.int32())), pa.array(exact, pa.bool_())],
                                              [*batch.schema.names[1:], "ids", "exact"])
 
     others = docs.select(*(c for c in docs.columns if c not in (text_col, "ids", "exact")))

@@ -1,9 +1,10 @@
 import os
 import random
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from shelfwise.llm.merge_dropout import DropoutEncoder, encode_texts
+from shelfwise.llm.merge_dropout import VARIANTS, DropoutEncoder, encode_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -16,20 +17,30 @@ def texts():
 
 def test_no_dropout_is_the_plain_encoding():
     own, plain = DropoutEncoder(MODEL, 0.0, 0), SentencePieceProcessor(model_file=MODEL)
-    for text in texts():
+    for text, ids in zip(texts(), own.encode(texts()).to_pylist()):
         if not {"▁", "\x00"} & set(text) and "</s>" not in text:
-            assert own.encode(text) == plain.encode(text), repr(text)
+            assert ids == plain.encode(text), repr(text)
 
 
 def test_dropout_varies_repeats_and_decodes():
     some, again, other = (DropoutEncoder(MODEL, 0.3, seed) for seed in (1, 1, 2))
-    for text in texts():
-        assert some.decode(some.encode(text)) == text and some.encode(text) == again.encode(text)
-    text = "international readers remembered everything " * 30
+    ids = some.encode(texts())
+    assert some.decode(ids) == texts() and ids == again.encode(texts())
+    assert [some.encode([text]).to_pylist()[0] for text in texts()[:100]] == ids.to_pylist()[:100]
+    text = ["international readers remembered everything " * 30]
     assert some.encode(text) != other.encode(text)
-    assert len(some.encode(text)) > len(DropoutEncoder(MODEL, 0.0, 0).encode(text))
-    words = [tuple(some._word("▁international", v)) for v in range(4)]
-    assert len(set(words)) > 1
+    assert len(some.encode(text).values) > len(DropoutEncoder(MODEL, 0.0, 0).encode(text).values)
+    words = some.encode_words([" international"] * VARIANTS, np.arange(VARIANTS)).to_pylist()
+    assert len(set(map(tuple, words))) > 1
+
+
+def test_words_side_by_side_are_segmented_as_one_by_one():
+    encoder = DropoutEncoder(MODEL, 0.2, 5)
+    draw = random.Random(2)
+    words = [" " * draw.randint(0, 3) + "".join(draw.choices("aeinrstlo", k=draw.randint(1, 40))) for _ in range(3000)]
+    variants = np.array([draw.randrange(VARIANTS) for _ in words])
+    one_by_one = [encoder._long_word(w, encoder._key(w.encode(), v)) for w, v in zip(words, variants.tolist())]
+    assert encoder.encode_words(words, variants).to_pylist() == one_by_one
 
 
 def test_table(spark):
