@@ -280,10 +280,27 @@ def upsert_migrated(target: DataFrame, migrated: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def migrate_metrics(metrics: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Metric rows of existing runs, lower-cased names, NULL rounds as 0 and new dense ids in old-id order."""
-    live = metrics.join(experiments.select(F.col("id").alias("experiment_id")), "experiment_id", "left_semi")
+MIGRATED_METRICS = ("id long, experiment_id string, name string, value double, round_number int, "
+                    "recorded_at timestamp_ntz, source_id long")
+
+
+def _reshaped_metrics(metrics: DataFrame, runs: DataFrame, last_id: int = 0) -> DataFrame:
+    """Metric rows of the given runs for the newer store, numbered after ``last_id`` in the order of ``source_id``."""
+    live = metrics.join(runs.select(F.col("id").alias("experiment_id")), "experiment_id", "left_semi")
     ranked = global_rank(live, [F.col("id").asc()], "__r")
     return ranked.select(
-        (F.col("__r") + 1).cast("long").alias("id"), "experiment_id", F.lower("name").alias("name"), "value",
-        F.coalesce("round_number", F.lit(0)).cast("int").alias("round_number"), "recorded_at")
+        (F.col("__r") + 1 + last_id).cast("long").alias("id"), "experiment_id", F.lower("name").alias("name"), "value",
+        F.coalesce("round_number", F.lit(0)).cast("int").alias("round_number"), "recorded_at",
+        F.col("id").alias("source_id"))
+
+
+def migrate_metrics(metrics: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Metric rows of existing runs, lower-cased names, NULL rounds as 0 and new dense ids in old-id order."""
+    return _reshaped_metrics(metrics, experiments).drop("source_id")
+
+
+def append_migrated(target: DataFrame, metrics: DataFrame, runs: DataFrame) -> DataFrame:
+    """The newer store's metric log after moving the rows of its runs that it doesn't hold yet, by ``source_id``."""
+    fresh = metrics.join(target.select(F.col("source_id").alias("id")), "id", "left_anti")
+    last = target.agg(F.max("id").alias("id")).first()["id"] or 0
+    return target.unionByName(_reshaped_metrics(fresh, runs, last))

@@ -8,18 +8,23 @@ ties), which covers the most held-out rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import model as MD
 from shelfwise.operators import training as TR
+from shelfwise.operators.recommend import recommend
 from shelfwise.plans.preparation import Prepared, prepare_from_tables
 from shelfwise.plans.sharding import shards_for
-from shelfwise.session import work_path
+from shelfwise.session import cut, work_path
 from shelfwise.sources import tables
 
 RATING_COLUMNS = ["user_idx", "item_idx", "rating"]
+# (factors, regularization) of the models that tuning compares.
+SETTINGS_TRIED = tuple(product((10, 20, 32), (0.0001, 0.003)))
 
 
 def pick_server_model(parameters: DataFrame) -> tuple[str, int]:
@@ -150,3 +155,37 @@ def federated_training(spark: SparkSession, tables_dir: str, clients: int = TR.D
     return spark.createDataFrame(
         [(s["round"], s["n_clients"], s["test_rmse"], s["test_mae"], s["client_rmse"]) for s in result.rounds],
         "round int, n_clients int, test_rmse double, test_mae double, client_rmse double")
+
+
+def recommended_books(spark: SparkSession, tables_dir: str, n: int = 10, epochs: int = TR.DEFAULT_EPOCHS, seed: int = 42,
+                      k: int = 20) -> DataFrame:
+    """Per reader of the training set, the ``n`` unrated books that a newly trained model expects them to like best."""
+    prepared = prepare_from_tables(spark, tables_dir, k, seed)
+    data = prepared.dataset
+    model = cut(TR.train_centralized(_split(prepared, "train"), _split(prepared, "validation"), data.n_users, data.n_items,
+                                     epochs=epochs, seed=seed).model)
+    best = recommend(model, data.ratings, data.items.select("item_idx", "book_id"), n)
+    return best.join(data.users.select("user_idx", "user_id"), "user_idx").select("user_id", "rank", "book_id", "predicted")
+
+
+def tuned_model(spark: SparkSession, tables_dir: str, settings: Iterable[tuple[int, float]] = SETTINGS_TRIED,
+                epochs: int = TR.DEFAULT_EPOCHS, seed: int = 42, k: int = 20, model_dir: str | None = None) -> DataFrame:
+    """Train a model per (n_factors, regularization), choose by validation error and test only the chosen one.
+
+    The chosen model is written as parameter rows.  Ties go to fewer factors, then to more regularization.
+    """
+    settings = sorted(set(settings), key=lambda s: (s[0], -s[1]))
+    for n_factors, reg in settings:
+        if not (MD.FACTOR_RANGE[0] <= n_factors <= MD.FACTOR_RANGE[1] and 0 <= reg <= 1):
+            raise ValueError(f"setting out of bounds: {n_factors} factors, regularization {reg}")
+    prepared = prepare_from_tables(spark, tables_dir, k, seed)
+    results = [TR.train_centralized(_split(prepared, "train"), _split(prepared, "validation"), prepared.dataset.n_users,
+                                    prepared.dataset.n_items, n_factors, reg, epochs, seed) for n_factors, reg in settings]
+    best = min(range(len(settings)), key=lambda i: results[i].history[-1]["val_rmse"])
+    write_model(results[best].model, model_dir or work_path(spark, "tuned-model"))
+    test = MD.error_metrics(MD.predict(_split(prepared, "test"), results[best].model)).first()
+    return spark.createDataFrame(
+        [(*setting, r.history[-1]["val_rmse"], r.history[-1]["val_mae"], i == best,
+          *((float(test["rmse"]), float(test["mae"])) if i == best else (None, None)))
+         for i, (setting, r) in enumerate(zip(settings, results))],
+        "n_factors int, regularization double, val_rmse double, val_mae double, chosen boolean, test_rmse double, test_mae double")

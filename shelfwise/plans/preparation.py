@@ -5,15 +5,18 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare as P
+from shelfwise.operators.drift import dataset_drift, snapshot
 from shelfwise.session import checkpoint_root, path_exists, work_path
 from shelfwise.sources import dataset as D
 from shelfwise.sources import tables
+from shelfwise.sources.raw import read_interactions
 
 
 @dataclass
@@ -173,3 +176,22 @@ def core_rating_histogram(spark: SparkSession, tables_dir: str, k: int = P.DEFAU
 def core_item_popularity(spark: SparkSession, tables_dir: str, k: int = P.DEFAULT_K) -> DataFrame:
     """The items that dominate training: per k-core item, its rating count, mean, share and rank."""
     return P.item_popularity_profile(P.k_core(P.explicit_ratings(tables.interactions(spark, tables_dir)), k).ratings)
+
+
+def core_drift(spark: SparkSession, tables_dir: str, earlier: str | None = "2026-01-01", later: str | None = None,
+               k: int = P.DEFAULT_K) -> DataFrame:
+    """What entered or left the k-core between two snapshots, each given by its end time (None: every row)."""
+    inter = tables.interactions(spark, tables_dir)
+    cores = [P.k_core(P.explicit_ratings(snapshot(inter, before)), k, max_passes=sys.maxsize).ratings
+             for before in (earlier, later)]
+    return dataset_drift(*cores)
+
+
+def prepare_from_files(spark: SparkSession, path: str, output_dir: str | None = None, k: int = P.DEFAULT_K,
+                       seed: int = P.DEFAULT_SEED) -> DataFrame:
+    """Prepare and write a dataset from JSON Lines exports of shelf interactions; returns its rows as written.
+
+    A missing file, a malformed line, a field that no line has and too small a
+    core are errors before anything is written.
+    """
+    return prepared_rows(prepare_dataset(read_interactions(spark, path), output_dir or work_path(spark, "dataset"), k, seed=seed))

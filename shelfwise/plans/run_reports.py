@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import runs as R
+from shelfwise.operators.reconcile import reconcile_store
 from shelfwise.session import work_path
 from shelfwise.sources import tables
 
@@ -105,3 +106,9 @@ def scale_against_first_federated_run(spark: SparkSession, tables_dir: str) -> D
     """Every federated run, in creation order, compared on clients and rounds with the oldest one."""
     exp = tables.experiments(spark, tables_dir)
     return R.compare_scale(exp, _all_runs_in_creation_order(exp, federated_only=True))
+
+
+def store_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose table row, metric rows and events disagree or are incomplete, with the finding."""
+    return reconcile_store(tables.experiments(spark, tables_dir), tables.metrics(spark, tables_dir),
+                           tables.run_events(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import federation as FD
 from shelfwise.operators import model as MD
 from shelfwise.operators import training as TR
+from shelfwise.plans import modeling
 
 MODEL_SCHEMA = "side string, idx long, bias double, factors array<double>"
 
@@ -143,3 +144,15 @@ def test_ridge_training_recovers_a_planted_model(spark):
     baseline = math.sqrt(val.agg(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0])
     assert result.history[-1]["val_rmse"] < 0.5 * baseline
     assert all(h["train_loss"] > 0 for h in result.history)
+
+
+def test_tuning_tests_only_the_model_with_the_lowest_validation_error(spark, sf001, tmp_path):
+    settings = [(4, 0.003), (2, 0.003), (4, 0.003)]
+    rows = modeling.tuned_model(spark, sf001, settings, epochs=1, model_dir=str(tmp_path / "model")).collect()
+    assert [(r["n_factors"], r["regularization"]) for r in rows] == [(2, 0.003), (4, 0.003)]
+    best = min(rows, key=lambda r: r["val_rmse"])
+    assert [r["chosen"] for r in rows] == [r is best for r in rows] == [r["test_rmse"] is not None for r in rows]
+    written = spark.read.parquet(str(tmp_path / "model")).where("side = 'item'").first()
+    assert len(written["factors"]) == best["n_factors"]
+    with pytest.raises(ValueError, match="out of bounds"):
+        modeling.tuned_model(spark, sf001, [(201, 0.1)])
