@@ -63,7 +63,9 @@ def _label_chances(evidence: np.ndarray, transitions: np.ndarray, first: np.ndar
     active = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest), "right")
     begins = np.concatenate([[0], np.cumsum(active)])
     place = np.concatenate([first[order[:m]] + t for t, m in enumerate(active)]) if longest else np.zeros(0, np.int64)
-    local = np.exp(evidence - evidence.max(1, keepdims=True))[place]
+    local = evidence[place]
+    local -= local.max(1, keepdims=True)
+    np.exp(local, out=local)
     step = np.exp(transitions)
     forward = np.empty_like(local)
     state = np.ones((len(order), local.shape[1]))
@@ -72,22 +74,21 @@ def _label_chances(evidence: np.ndarray, transitions: np.ndarray, first: np.ndar
         state = (state[:m] @ step if t else state[:m]) * local[s]
         state /= state.sum(1, keepdims=True)
         forward[s] = state
-    chances, pairs = np.empty_like(local), np.zeros_like(step)
+    pairs = np.zeros_like(step)
     back = np.ones((len(order), local.shape[1]))
     for t in range(longest - 1, -1, -1):
         m = active[t]
         s = slice(begins[t], begins[t] + m)
         both = forward[s] * back[:m]
-        chances[s] = both / both.sum(1, keepdims=True)
+        forward[s] = both / both.sum(1, keepdims=True)  # not needed any more as a forward message
         if t:
             after = local[s] * back[:m]
             joint = forward[begins[t - 1]:begins[t - 1] + m]
             message = after @ step.T
             pairs += (joint / (joint * message).sum(1, keepdims=True)).T @ after * step
             back[:m] = message / message.sum(1, keepdims=True)
-    out = np.empty_like(chances)
-    out[place] = chances
-    return out, pairs
+    local[place] = forward
+    return local, pairs
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -165,15 +166,17 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, transitions = shared.value
         names = pa.array([*languages, UNKNOWN])
-        for batch in textbytes.small_batches(batches, 0):
+        for batch in textbytes.small_batches(batches, 0, 1 << 20):
             best, score = np.full(len(batch), len(languages)), np.zeros(len(batch))
             data, starts, ends, entry, first = _words(batch.column(0))
             letters = np.asarray(pc.fill_null(pc.match_substring_regex(batch.column(0), r"\pL"), False)) & (np.diff(first) > 0)
             if languages and letters.any():
                 rows, owner = _features(data, starts, ends)
                 chances, _ = _label_chances(_scores(weights, rows, owner, len(starts))[entry], transitions, first)
-                sums = np.concatenate([np.zeros((1, len(languages))), np.cumsum(chances, 0)])
-                mean = (sums[first[1:]] - sums[first[:-1]])[letters] / np.diff(first)[letters, None]
+                has_words = np.diff(first) > 0
+                sums = np.zeros((len(batch), len(languages)))
+                sums[has_words] = np.add.reduceat(chances, first[:-1][has_words])
+                mean = sums[letters] / np.diff(first)[letters, None]
                 best[letters], score[letters] = mean.argmax(1), np.clip(mean.max(1), 0, 1)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], names.take(pa.array(best)), pa.array(score)],
                                              [*batch.schema.names[1:], "lang_pred", "score"])
