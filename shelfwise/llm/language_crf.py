@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import textbytes
@@ -144,13 +144,21 @@ def label_words(model: Model, text: str) -> list[tuple[str, str]]:
 
 
 def sample_snippets(docs: DataFrame, lang_col: str, text_col: str, texts: int, words: int) -> list[tuple[str, str]]:
-    """Up to ``texts`` labelled snippets of ``words`` words, drawn by hash over all labelled rows, each from a drawn place."""
+    """Up to ``texts`` labelled snippets of ``words`` words, drawn by hash over all labelled rows, each from a drawn place.
+
+    Copies of a text with one label count once.  The languages take turns, so a
+    rare one gives all it has before a frequent one fills the rest.
+    """
     parts = F.split(F.col(text_col), r"\s+")
     place = F.pmod(F.xxhash64(F.col(text_col), F.lit(1)), F.greatest(F.size(parts) - words, F.lit(1))).cast("int")
     rows = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
             .select(F.array_join(F.slice(parts, place + 1, words), " ").alias("text"), F.col(lang_col).alias("lang"),
-                    F.xxhash64(text_col).alias("draw")).orderBy("draw", "lang", "text").limit(texts))
-    return [(r["text"], r["lang"]) for r in rows.collect()]
+                    F.xxhash64(text_col).alias("draw")).dropDuplicates(["lang", "draw"]))
+    # A language's texts take turns in eight groups, so no task ranks a whole language.
+    group = Window.partitionBy("lang", F.pmod("draw", F.lit(8))).orderBy("draw")
+    drawn = (rows.withColumn("turn", F.row_number().over(group)).where(F.col("turn") <= max(1, texts // 4))
+             .orderBy("turn", "draw", "lang").limit(texts))
+    return [(r["text"], r["lang"]) for r in drawn.collect()]
 
 
 def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

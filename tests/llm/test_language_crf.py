@@ -35,3 +35,11 @@ def test_held_out_accuracy_and_switches(spark, sf001):
     out = crf.predict(odd, model).collect()
     assert [r.lang_pred == "und" for r in out] == [True, True, True, False, False] and all(0 <= r.score <= 1 for r in out)
     assert crf.predict(odd.where("false"), model).count() == 0
+
+
+def test_copies_count_once_and_rare_languages_are_drawn(spark):
+    rows = [(f"common text number {i}", "en") for i in range(400)] + [(f"copied text {i % 10}", "de") for i in range(3000)] + [("texte rare", "fr")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    drawn = crf.sample_snippets(docs, "lang", "text", 60, 40)
+    assert len(drawn) == len(set(drawn)) == 60
+    assert ("texte rare", "fr") in drawn and sum(lang == "de" for _, lang in drawn) == 10
