@@ -4,10 +4,11 @@ Two documents overlap when they share a run of lines of at least ``min_words``
 words.  Such runs are found by hash: from every line the shortest run that is
 long enough gets one hash, and each document is paired with the first document
 that holds the hash, so pairs grow with the text and not with the square of a
-group.  Stock lines on their own are too short to pair documents.  Each pair is
-aligned by patience diff over its shared runs: runs that are unique on both
-sides and in the same order anchor the alignment, which is then completed
-between them.  The aligned blocks go from the later document.
+group.  A shorter line pairs documents too if few documents of the whole corpus
+hold it; stock lines on their own don't.  Each pair is aligned by patience diff
+over its shared runs and rare lines: those that are unique on both sides and in
+the same order anchor the alignment, which is then completed between them.  The
+aligned blocks go from the later document.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ from shelfwise.session import cut, ship_library
 
 
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document and line: its hash, the hash of the shortest long-enough run from it (0: none), and that run's last line."""
+    """Per document and line: its hash, the hash of the shortest long-enough run from it (0: none), and that run's last line.
+
+    ``short`` repeats the hash of lines that have words, but too few for a run (0: others).  These
+    hashes are made odd and those of runs even, so one table can count both.
+    """
     ship_library(docs.sparkSession)
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,15 +45,17 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
             counts = np.diff(first)
             inside = (last < np.repeat(first[1:], counts)) & (np.diff(words) > 0)
             runs = np.zeros(len(starts), np.int64)
-            runs[inside] = textbytes.span_hashes(data, starts[inside], ends[last[inside]]).view(np.int64)
-            columns = [textbytes.span_hashes(data, starts, ends).view(np.int64), runs,
-                       np.where(inside, last - np.repeat(first[:-1], counts), -1).astype(np.int32)]
+            runs[inside] = textbytes.span_hashes(data, starts[inside], ends[last[inside]]).view(np.int64) & ~1
+            lines = textbytes.span_hashes(data, starts, ends).view(np.int64)
+            size = np.diff(words)
+            columns = [lines, runs, np.where(inside, last - np.repeat(first[:-1], counts), -1).astype(np.int32),
+                       np.where((size > 0) & (size < min_words), lines | 1, 0)]
             offsets = pa.array(first, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)], ["id", "lines", "runs", "ends"])
+                [batch.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)], ["id", "lines", "runs", "ends", "short"])
 
     schema = StructType([StructField("id", docs.schema[0].dataType),
-                         *StructType.fromDDL("lines array<long>, runs array<long>, ends array<int>")])
+                         *StructType.fromDDL("lines array<long>, runs array<long>, ends array<int>, short array<long>")])
     return docs.mapInArrow(table, schema)
 
 
@@ -125,39 +132,51 @@ def shared_blocks(a_lines: list[int], a_runs: list[int], lines: list[int], runs:
     return sorted(set(blocks))
 
 
-def shared_line_blocks(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shared_line_blocks(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text", few: int = 10) -> DataFrame:
     """(id, blocks) of the documents that repeat an earlier one's lines; blocks are (first, last) line numbers."""
     lines = cut(line_table(docs.select(F.col(id_col).alias("id"), text_col).where(F.col(id_col).isNotNull()), min_words))
-    runs = lines.select("id", F.explode(F.array_distinct("runs")).alias("run")).where("run != 0")
-    firsts = runs.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("latest")).where("earlier < latest")
+    runs = lines.select("id", F.explode(F.array_distinct(F.concat("runs", "short"))).alias("run")).where("run != 0")
+    # Every id sets one of 64 bits, so up to ``few`` documents are always seen as few, however often an id repeats.
+    firsts = (runs.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("latest"),
+                                      F.expr("bit_count(bit_or(shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))))").alias("holders"))
+              .where("earlier < latest").where((F.col("run") % 2 == 0) | (F.col("holders") <= few)))
     pairs = (runs.join(firsts.select("run", "earlier"), "run").where("earlier < id")
-             .select("earlier", "id").distinct())
-    both = (pairs.join(lines, "id")
+             .groupBy("earlier", "id").agg(F.collect_set(F.when(F.col("run") % 2 != 0, F.col("run"))).alias("rare")))
+    both = (pairs.join(lines.drop("short"), "id")
             .join(lines.select(F.col("id").alias("earlier"), F.col("lines").alias("a_lines"), F.col("runs").alias("a_runs")), "earlier")
-            .select("id", "a_lines", "a_runs", "lines", "runs", "ends"))
+            .select("id", "rare", "a_lines", "a_runs", "lines", "runs", "ends"))
+
+    def pair_blocks(rare: list[int], a_lines: list[int], a_runs: list[int], lines: list[int], runs: list[int], ends: list[int]) -> list[tuple[int, int]]:
+        blocks = shared_blocks(a_lines, a_runs, lines, runs, ends)
+        if rare:
+            wanted = set(rare)
+            a_rare, own_rare = ([line | 1 if line | 1 in wanted else 0 for line in side] for side in (a_lines, lines))
+            blocks += shared_blocks(a_lines, a_rare, lines, own_rare, list(range(len(lines))))
+        return blocks
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [shared_blocks(*(column.as_py() for column in row)) for row in zip(*batch.columns[1:])]
+            blocks = [pair_blocks(*(column.as_py() for column in row)) for row in zip(*batch.columns[1:])]
             kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
             named = pa.array([[{"first": s, "last": e} for s, e in block] for block in blocks], kind)
             yield pa.RecordBatch.from_arrays([batch.column(0), named], ["id", "blocks"])
 
     schema = StructType([both.schema["id"], *StructType.fromDDL("blocks array<struct<first:int,last:int>>")])
-    # A document has at most one pair per run of its own, so its blocks fit one row.
+    # A document has at most one pair per run or line of its own, so its blocks fit one row.
     return (both.mapInArrow(align, schema).where(F.size("blocks") > 0)
             .groupBy("id").agg(F.flatten(F.collect_list("blocks")).alias("blocks")).withColumnRenamed("id", id_col))
 
 
-def drop_shared_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text", few: int = 10) -> DataFrame:
     """All rows of ``docs`` without the passages an earlier document (smaller id) holds.
 
+    A passage has at least ``min_words`` words or a line that at most ``few`` documents hold.
     Adds ``lines_removed`` and ``lines_left`` (lines with a word).  NULL text and
     rows with a NULL id stay as they are; rows that repeat an id are one
     document to this operator, and each gets that document's deletions; a copy
     of a whole document keeps no line, and its row stays with an empty text.
     """
-    blocks = shared_line_blocks(docs, min_words, id_col, text_col)
+    blocks = shared_line_blocks(docs, min_words, id_col, text_col, few)
     blocks = blocks.select(F.col(id_col).alias("__id"), F.col("blocks").alias("__blocks"))
     lines = F.split(F.col(text_col), "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.exists("__blocks", lambda b: (i >= b["first"]) & (i <= b["last"])))
@@ -171,6 +190,6 @@ def drop_shared_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_i
 
 
 def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without the passages of 20 or more words that earlier documents hold."""
+    """Every document's text without the passages of 20 or more words, and the rare lines, that earlier documents hold."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return drop_shared_lines(docs)

@@ -52,3 +52,14 @@ def test_deletions_match_all_pairs(spark):
         assert out[i].lines_left == sum(bool(x.strip()) for x in left)
     assert out[200].lines_left == (0 if len(rows[3][1].split()) >= 20 else out[200].lines_left)
     assert la.drop_shared_lines(docs.where("false")).count() == 0
+
+
+def test_rare_short_lines_go_and_stock_lines_stay(spark):
+    rare, stock = "one rare line of only eight words here", "a stock line that all of these texts hold"
+    rows = [(i, f"{stock}\nown line {i}") for i in range(30)]
+    rows += [(40, f"first wording\n{rare}\nold end\n{stock}"), (41, f"second wording\n{rare}\nnew end"), (41, f"third wording\n{rare}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = sorted((r.doc_id, r.text) for r in la.drop_shared_lines(docs.where("text not like 'third%'")).collect())
+    assert out == [*rows[:31], (41, "second wording\nnew end")]
+    many = docs.union(spark.createDataFrame([(41, rare)] * 20, docs.schema))
+    assert la.shared_line_blocks(many).where("doc_id = 41").count() == 1
