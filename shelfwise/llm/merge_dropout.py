@@ -1,10 +1,10 @@
 """SentencePiece BPE encoding with seeded merge dropout, and exact decoding.
 
 Candidate merges wait in an agenda ordered by score.  Each one that comes up is
-skipped for good if a hash of the seed, the word, the place and the merged piece
-falls below the dropout rate, so the same seed gives the same segmentation on any
-machine.  A word can be segmented in ``VARIANTS`` ways; the text and the word's
-number choose one.  Without dropout the result is SentencePiece's own.
+skipped for good if a hash of the seed, the text, the word's number in it and the
+candidate's turn falls below the dropout rate.  So every occurrence of a word is
+segmented anew, and the same seed gives the same result on any machine.  Words
+none of whose merges is skipped share one segmentation, SentencePiece's own.
 
 Words of up to ``SHORT`` characters are processed side by side: a step takes the
 next candidate of every word of the batch.  Longer ones have a heap each.
@@ -26,16 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.llm.textbytes import small_batches
+from shelfwise.llm.textbytes import mix, small_batches
 from shelfwise.session import ship_library
 
 SPACE = "▁"  # how the model writes a space
-VARIANTS = 4
 SHORT = 32
-_WORD = re.compile(f" +[^ {SPACE}]*|[^ {SPACE}]+|{SPACE}")
 _NONE = np.iinfo(np.int32).max
-_PLACE, _PIECE, _SPREAD = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93
-_ALL_BITS = (1 << 64) - 1
+_TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class DropoutEncoder:
@@ -54,6 +51,9 @@ class DropoutEncoder:
                        key=model.get_score, reverse=True)
         self.ranks = {pieces[i]: rank for rank, i in enumerate(plain)}
         self.ids = np.array(plain, np.int32)
+        # No merge reaches over a line break that no piece holds, so words can end there too.
+        stops = SPACE if any("\n" in piece for piece in self.ranks) else SPACE + "\n"
+        self.words = re.compile(f" +[^ {stops}]*|[^ {stops}]+|[{stops}]")
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         raw = [piece.encode() for piece in pieces]
         for b, i in enumerate(self.byte_ids):
@@ -72,11 +72,14 @@ class DropoutEncoder:
         self.joined = np.array([joins[pair] for pair in self.pairs.tolist()], np.int32)
         self.cut, self.seed = int(rate * (1 << 32)), seed
 
-    def _key(self, word: bytes, variant: int) -> int:
-        return zlib.crc32(word, self.seed * VARIANTS + variant)
+    def _skips(self, keys: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Whether the merges that come up at these turns are skipped."""
+        return mix(keys + turns.astype(np.uint64) * _TURN) >> np.uint64(32) < np.uint64(self.cut)
 
-    def _long_word(self, word: str, key: int) -> list[int]:
+    def _long_word(self, word: str, key: np.ndarray | None) -> list[int]:
         """Ids of a word of any length and any characters; those the model lacks become bytes."""
+        # A merge makes two new candidates at most, so fewer than three per character come up.
+        skips = iter([False] * (3 * len(word)) if key is None else self._skips(key, np.arange(3 * len(word))).tolist())
         parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         ranks = self.ranks
         agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in ranks]
@@ -86,7 +89,7 @@ class DropoutEncoder:
             j = after[i]
             if not parts[i] or j >= len(parts) or parts[i] + parts[j] != merged:
                 continue  # one of its parts was merged with another neighbour
-            if ((key + i * _PLACE + rank * _PIECE & _ALL_BITS) * _SPREAD & _ALL_BITS) >> 32 < self.cut:
+            if next(skips):
                 continue
             parts[i], parts[j], after[i] = merged, "", after[j]
             if after[j] < len(parts):
@@ -110,7 +113,7 @@ class DropoutEncoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.joined[at], _NONE)
 
-    def _short_words(self, parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _short_words(self, parts: np.ndarray, keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, and how many each has.
 
         ``parts`` has a row of characters per word, filled up with -1 and at least one -1 at the end.
@@ -120,14 +123,14 @@ class DropoutEncoder:
         before = np.tile(np.arange(-1, width - 1, dtype=np.int32), (n, 1))
         agenda = np.full((n, width), _NONE, np.int32)
         agenda[:, :-1] = self._join(parts[:, :-1], parts[:, 1:])
-        word = np.arange(n)
+        word, turn = np.arange(n), np.zeros(1, np.uint64)
         while len(word):
             i = agenda[word].argmin(1)
             rank = agenda[word, i]
             open_ = rank < _NONE
             word, i, rank = word[open_], i[open_], rank[open_]
-            mixed = keys[word] + i.astype(np.uint64) * np.uint64(_PLACE) + rank.astype(np.uint64) * np.uint64(_PIECE)
-            skipped = mixed * np.uint64(_SPREAD) >> np.uint64(32) < np.uint64(self.cut)
+            skipped = np.zeros(len(word), bool) if keys is None else self._skips(keys[word], turn)
+            turn += np.uint64(1)
             agenda[word[skipped], i[skipped]] = _NONE
             w, i, rank = word[~skipped], i[~skipped], rank[~skipped]
             j = after[w, i]
@@ -140,48 +143,62 @@ class DropoutEncoder:
         left = parts >= 0
         return self.ids[parts[left]], left.sum(1)
 
-    def encode_words(self, words: list[str], variants: np.ndarray) -> pa.LargeListArray:
-        """Ids of each word in the variant wanted."""
-        keys = np.fromiter(map(self._key, map(str.encode, words), variants.tolist()), np.uint64, len(words))
+    def encode_words(self, words: list[str], keys: np.ndarray | None = None) -> pa.LargeListArray:
+        """Ids of each word; its key decides which merges are skipped, and without keys none is."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths) - lengths
         characters = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         short = (lengths <= SHORT) & (np.minimum.reduceat(characters, starts) >= 0)
         rows, ids, counts = [np.flatnonzero(~short)], [], []
         for row in rows[0].tolist():
-            ids.append(np.array(self._long_word(words[row], int(keys[row])), np.int32))
+            ids.append(np.array(self._long_word(words[row], None if keys is None else keys[row:row + 1]), np.int32))
             counts.append([len(ids[-1])])
         for width in (4, 8, 16, SHORT):  # words of like length together, to fill the rows well
             some = np.flatnonzero(short & (lengths <= width) & (lengths > (width // 2 if width > 4 else 0)))
             place = np.arange(width + 1)
             inside = place < lengths[some, None]
             parts = np.where(inside, characters[np.where(inside, starts[some, None] + place, 0)], -1)
-            found, count = self._short_words(parts, keys[some])
+            found, count = self._short_words(parts, None if keys is None else keys[some])
             rows.append(some)
             ids.append(found)
             counts.append(count)
         lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(np.concatenate(counts))]), np.concatenate(ids))
         return lists.take(pa.array(np.argsort(np.concatenate(rows))))
 
+    def _varied(self, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The words that may have a merge skipped: all long ones, and those with a skip among their first merges."""
+        found, rest = [np.flatnonzero(lengths > SHORT)], np.flatnonzero(lengths <= SHORT)
+        for turn in range(SHORT - 1):  # a word has fewer merges than characters
+            rest = rest[lengths[rest] > turn + 1]
+            skipped = self._skips(keys[rest], np.array([turn]))
+            found.append(rest[skipped])
+            rest = rest[~skipped]
+        return np.concatenate(found)
+
     def encode(self, texts: list[str]) -> pa.LargeListArray:
         """Ids of each text.
 
         A word is a run of spaces with what follows it; no piece reaches from a word into the next
         space.  The model's space sign in the text itself is written as bytes, so it stays apart from a space.
         """
-        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        split = [self.words.findall(" " + text) if text else [] for text in texts]
         ends = np.cumsum([0, *map(len, split)])
         if not ends[-1]:
             return pa.array([[] for _ in texts], pa.large_list(pa.int32()))
         coded = pa.array(chain.from_iterable(split), pa.large_string(), size=int(ends[-1])).dictionary_encode()
-        choice = np.asarray(coded.indices, np.int64) * VARIANTS
+        known, at = coded.dictionary.to_pylist(), np.asarray(coded.indices, np.int64)
+        lists = self.encode_words(known)
         if self.cut:
-            turn = np.repeat(np.array([zlib.crc32(t.encode()) for t in texts], np.uint64), np.diff(ends))
-            turn += np.arange(len(choice), dtype=np.uint64) - np.repeat(ends[:-1], np.diff(ends)).astype(np.uint64)
-            choice += (turn * np.uint64(_PLACE) >> np.uint64(40)).astype(np.int64) % VARIANTS
-        wanted, at = np.unique(choice, return_inverse=True)
-        known = coded.dictionary.to_pylist()
-        words = self.encode_words([known[i] for i in (wanted // VARIANTS).tolist()], wanted % VARIANTS).take(pa.array(at))
+            keys = np.repeat(np.array([zlib.crc32(t.encode()) for t in texts], np.uint64) << np.uint64(32), np.diff(ends))
+            keys += (np.arange(len(at)) - np.repeat(ends[:-1], np.diff(ends))).astype(np.uint64)
+            keys = mix(keys + mix(np.array([self.seed], np.uint64) + _TURN))
+            lengths = np.fromiter(map(len, known), np.int64, len(known))[at]
+            varied = self._varied(lengths, keys)
+            if len(varied):
+                lists = pa.concat_arrays([lists, self.encode_words([known[i] for i in at[varied].tolist()], keys[varied])])
+                at = at.copy()
+                at[varied] = len(known) + np.arange(len(varied))
+        words = lists.take(pa.array(at))
         return pa.LargeListArray.from_arrays(np.asarray(words.offsets)[ends], words.values)
 
     def decode(self, ids: pa.LargeListArray) -> list[str]:

@@ -4,7 +4,7 @@ import random
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from shelfwise.llm.merge_dropout import VARIANTS, DropoutEncoder, encode_texts
+from shelfwise.llm.merge_dropout import DropoutEncoder, encode_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -30,7 +30,7 @@ def test_dropout_varies_repeats_and_decodes():
     text = ["international readers remembered everything " * 30]
     assert some.encode(text) != other.encode(text)
     assert len(some.encode(text).values) > len(DropoutEncoder(MODEL, 0.0, 0).encode(text).values)
-    words = some.encode_words([" international"] * VARIANTS, np.arange(VARIANTS)).to_pylist()
+    words = some.encode_words([" international"] * 4, np.arange(4, dtype=np.uint64)).to_pylist()
     assert len(set(map(tuple, words))) > 1
 
 
@@ -38,9 +38,23 @@ def test_words_side_by_side_are_segmented_as_one_by_one():
     encoder = DropoutEncoder(MODEL, 0.2, 5)
     draw = random.Random(2)
     words = [" " * draw.randint(0, 3) + "".join(draw.choices("aeinrstlo", k=draw.randint(1, 40))) for _ in range(3000)]
-    variants = np.array([draw.randrange(VARIANTS) for _ in words])
-    one_by_one = [encoder._long_word(w, encoder._key(w.encode(), v)) for w, v in zip(words, variants.tolist())]
-    assert encoder.encode_words(words, variants).to_pylist() == one_by_one
+    keys = np.array([draw.getrandbits(64) for _ in words], np.uint64)
+    one_by_one = [encoder._long_word(w, keys[i:i + 1]) for i, w in enumerate(words)]
+    assert encoder.encode_words(words, keys).to_pylist() == one_by_one
+
+
+def test_every_occurrence_draws_anew():
+    encoder = DropoutEncoder(MODEL, 0.1, 3)
+    long_word, short_word = encoder.encode(["international " * 5000, " ".join(["in"] * 20_000)]).to_pylist()
+    raw, forms = encoder.raw.to_pylist(), []
+    for i in long_word:
+        if raw[i].startswith(b" "):
+            forms.append([])
+        forms[-1].append(i)
+    assert len(set(map(tuple, forms))) > 20
+    whole = DropoutEncoder(MODEL, 0.0, 3).encode(["in"]).to_pylist()[0]
+    # "in" joins first, then " in"; if "in" is skipped, " i" and " in" can still join.
+    assert len(whole) == 1 and abs(short_word.count(whole[0]) / 20_000 - (0.9 ** 2 + 0.1 * 0.9 ** 2)) < 0.01
 
 
 def test_table(spark):
