@@ -34,9 +34,9 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each component of near copies."""
-    stay = jaccard_join.jaccard_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    """All documents but later near copies: of each component the one with the smallest id stays, and so do rows without an id."""
+    copies = jaccard_join.jaccard_components(docs).groupBy("doc_id").agg(F.max("component_id").alias("first")).where("first < doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,12 +152,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     Words are separated by ASCII white space and compare after lower-casing
     A-Z.  A text with fewer than ``words`` words is one shingle; NULL, empty and
     blank texts have none and are linked with nothing.  Ids must be whole
-    numbers and different; rows with a NULL id are left out.
+    numbers and different; rows with a NULL id are linked with nothing and have no component.
     """
     ship_library(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     table = cut(region_table(docs, words, percent))
-    classes = cut(table.where("n > 0").groupBy("n", "key1", "key2").agg(F.min("id").alias("first")))
+    classes = cut(table.where("n > 0 and id is not null").groupBy("n", "key1", "key2").agg(F.min("id").alias("first")))
 
     # One document stands for all with the same set.  A region's rows are some 30 bytes each, and its window can spill.
     members = (table.select("id", "n", "rare", "regions").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
@@ -193,7 +193,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     named = classes.join(found, F.col("first") == F.col("id"), "left").select(
         "n", "key1", "key2", F.coalesce("component", "first").alias("component"))
     return (table.select("id", "n", "key1", "key2").join(named, ["n", "key1", "key2"], "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
 
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:

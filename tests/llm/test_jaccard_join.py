@@ -48,3 +48,10 @@ def test_components_match_all_pairs(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(101, 100), (100, 101)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(51)} | {(100, 100), (101, 100)}
+
+
+def test_rows_without_id_stay_without_component(spark):
+    text = "one text of more than five words"
+    docs = spark.createDataFrame([(None, text), (None, "another text without an id at all"), (3, text), (4, text)], "doc_id long, text string")
+    out = sorted(((r.doc_id, r.component_id) for r in jj.jaccard_components(docs).collect()), key=str)
+    assert out == [(3, 3), (4, 3), (None, None), (None, None)]
