@@ -8,6 +8,7 @@ found by comparing digests; no part of a text is searched for.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,9 @@ def canonical(text: Column) -> Column:
 
 def license_digests(spark: SparkSession, texts: Sequence[tuple[str, str]]) -> DataFrame:
     """(digest, license) of the known texts; of two licences with one canonical text the first by name stays."""
-    known = spark.createDataFrame(list(texts), "license string, text string")
+    # A text may also be set on one line, with or without the copyright lines it was published with.
+    one_line = [(name, " ".join(t.split())) for name, text in texts if "\n" in text for t in (text, re.sub(COPYRIGHT_LINE, " ", text, flags=re.I))]
+    known = spark.createDataFrame([*texts, *one_line], "license string, text string").where(canonical(F.col("text")) != "")
     return known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).groupBy("digest").agg(F.min("license").alias("license"))
 
 
@@ -53,10 +56,8 @@ def scan_licenses(docs: DataFrame, texts: Sequence[tuple[str, str]] = TEXTS, id_
     digests = license_digests(docs.sparkSession, texts)
     # The known texts are a parameter, so their digests fit the driver and every task.
     names = {r["digest"]: r["license"] for r in digests.collect()}
-    longest = max((len(t) for _, t in texts if "\n" not in t), default=0)
     lookup = F.create_map(*(F.lit(x) for pair in names.items() for x in pair)) if names else F.lit(None).cast("map<string,string>")
-    # A notice may be set off by punctuation or blanks, hence twice the length of the longest one.
-    lines = F.filter(F.split(text_col, r"\n"), lambda line: F.length(line).between(1, 2 * longest))
+    lines = F.filter(F.split(text_col, r"\n"), lambda line: F.length(line) > 0)
     notices = F.array_sort(F.array_distinct(F.array_compact(F.transform(
         lines, lambda line: F.element_at(lookup, F.sha2(canonical(line), 256))))))
     whole = docs.select(F.col(id_col), F.sha2(canonical(F.col(text_col)), 256).alias("digest"),

@@ -1,4 +1,9 @@
-"""Known licence texts and notices, as published, without their copyright lines."""
+"""Known licence texts and notices, as published.
+
+The longer texts are files in ``licenses``, named by their identifier.
+"""
+
+from pathlib import Path
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -21,6 +26,33 @@ _BSD_NAMES = """
 _BSD_WARRANTY = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _published() -> list[tuple[str, str]]:
+    """The texts in ``licenses``, also without the advice that follows the terms of some."""
+    found = []
+    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        terms, end, _ = (text := path.read_text(encoding="utf-8")).partition(_END)
+        found += [(path.stem, t) for t in ((text, terms, terms + end) if end else (text,))]
+    return found
+
+
+_NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"],
+    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+}
+_OPENINGS = [f"{subject}{verb} under the" for subject in ("", "This work is ", "This project is ", "This software is ")
+             for verb in ("licensed", "released", "distributed")]
+
 #: (licence identifier, complete text).
 TEXTS = [
     ("MIT", _MIT),
@@ -33,4 +65,7 @@ TEXTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_published(),
+    *((name, f"{opening} {wording}.") for name, wordings in _NAMES.items() for wording in wordings for opening in _OPENINGS),
+    *((name, f"SPDX-License-Identifier: {name}") for name in sorted({*_NAMES, *(name for name, _ in _published())})),
 ]

@@ -19,3 +19,13 @@ def test_whole_texts_and_notices(spark):
     assert out == [(i, name, notices) for i, _, name, notices in sorted(rows, key=lambda r: r[0])]
     assert scan_licenses(docs.where("false")).count() == 0
     assert scan_licenses(docs, []).where("license is not null").count() == 0
+
+
+def test_long_licences_and_single_lines(spark):
+    apache, gpl = (next(t for name, t in TEXTS if name == wanted and len(t) > 9000) for wanted in ("Apache-2.0", "GPL-3.0-only"))
+    rows = [(1, apache, "Apache-2.0", []), (2, gpl, "GPL-3.0-only", []), (3, gpl.partition("END OF TERMS")[0], "GPL-3.0-only", []),
+            (4, "Some text.\n" + " ".join(TEXTS[0][1].split()) + "\nMore text.", None, ["MIT"]),
+            (5, "Some text.\nThis project is licensed under the Mozilla Public License 2.0", None, ["MPL-2.0"])]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    out = sorted((r.doc_id, r.license, r.notices) for r in scan_licenses(docs).collect())
+    assert out == [(i, name, notices) for i, _, name, notices in rows]
