@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
@@ -44,27 +44,32 @@ def estimated_tokens(text: Column) -> Column:
     return F.ceil(F.octet_length(text) / 2).cast("long") + 4
 
 
-def _windows(sums: Column, system: Column, budget: int, history: int) -> Column:
-    """Spans of the turns after the system turn: (first, fresh, last), all counted from 1.
+def _windows(sums: Column, lead: Column, budget: int, history: int) -> Column:
+    """Spans of the turns after the system turn: (first, fresh, last), counted from 1.
 
-    ``sums[k]`` is the token sum of the first k turns.  Turns ``first`` to
-    ``fresh - 1`` are repeated history.  A turn over budget has its own window.
+    ``sums[k - 1]`` is the token sum of the first k turns, of which ``lead`` (0 or
+    1) are the system turn.  Turns ``first`` to ``fresh - 1`` are repeated history.
+    A turn over budget has its own window.
     """
-    cost = lambda a, b: F.get(sums, b) - F.get(sums, a - 1)  # tokens of turns a to b
+    before = lambda k: F.when(k > 0, F.get(sums, k - 1)).otherwise(F.lit(0).cast("long"))
+    cost = lambda a, b: before(b) - before(a - 1)  # tokens of turns a to b
     span = lambda first, fresh, last: F.struct(first.alias("first"), fresh.alias("fresh"), last.alias("last"))
+    room = F.lit(budget) - before(lead)
+    state = lambda done, current: F.struct(done.alias("done"), current.alias("current"))
 
-    def add(done: Column, k: Column) -> Column:
-        current = F.get(done, F.size(done) - 1)
-        fits = (F.size(done) > 0) & (system + cost(current["first"], k) <= budget)
-        longer = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                          F.array(span(current["first"], current["fresh"], k)))
-        earlier = F.filter(F.sequence(F.lit(1), k), lambda f: (f == k) | (
-            (cost(f, k - 1) <= history) & (system + cost(f, k) <= budget)))
-        return F.when(fits, longer).otherwise(F.concat(done, F.array(span(F.array_min(earlier), k, k))))
+    def add(state_: Column, k: Column) -> Column:
+        done, now = state_["done"], state_["current"]
+        # Every turn takes a token at least, so no more than ``history`` turns fit.
+        earlier = F.filter(F.sequence(F.greatest(lead + 1, k - history), k), lambda f: (f == k) | (
+            (cost(f, k - 1) <= history) & (cost(f, k) <= room)))
+        return F.when(cost(now["first"], k) <= room, state(done, span(now["first"], now["fresh"], k))).otherwise(
+            state(F.concat(done, F.array(now)), span(F.array_min(earlier), k, k)))
 
-    turns = F.size(sums) - 1
-    empty = F.array().cast("array<struct<first:int,fresh:int,last:int>>")
-    return F.aggregate(F.when(turns > 0, F.sequence(F.lit(1), turns)).otherwise(F.array().cast("array<int>")), empty, add)
+    turns, start = F.size(sums), lead + 1
+    later = F.when(turns > start, F.sequence(start + 1, turns)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<struct<first:int,fresh:int,last:int>>")
+    return F.aggregate(later, state(none, span(start, start, F.least(start, turns))), add,
+                       lambda s: F.concat(s["done"], F.array(s["current"])))
 
 
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256,
@@ -75,32 +80,29 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256,
     turns an earlier window already held) and loss_spans (start and length in
     characters of ``formatted``).  Turns with equal numbers are ordered by role
     and text; repeated rows stay repeated; NULL role or text is empty; rows
-    with a NULL conv_id form one conversation.
+    with a NULL conv_id form one conversation.  ``tokens`` counts at least one
+    token for any text.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    row = F.struct("turn", role.alias("role"), text.alias("text"))
-    talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    opening = (F.get("rows", F.lit(0))["role"] == "system").cast("int")
-    talks = talks.select("conv_id", opening.alias("lead"), F.transform("rows", lambda r: F.struct(
-        (r["role"] == "assistant").alias("target"),
-        F.concat(F.lit(OPEN), escape_role(r["role"]), F.lit("\n")).alias("head"),
-        escape_text(r["text"]).alias("body"),
-        tokens(r["text"]).alias("tokens"))).alias("rows"))
-    # Materialised columns keep the long expressions from being repeated inside each other.
-    system = F.when(F.col("lead") == 1, F.get("rows", F.lit(0))["tokens"]).otherwise(F.lit(0).cast("long"))
-    rest = F.expr("slice(rows, lead + 1, size(rows))")
-    sums = F.aggregate(rest, F.array(F.lit(0).cast("long")), lambda a, r: F.concat(
-        a, F.array(F.get(a, F.size(a) - 1) + r["tokens"])))
-    talks = talks.select("conv_id", "lead", "rows", system.alias("system"), sums.alias("sums"))
-    spans = _windows(F.col("sums"), F.col("system"), budget, history)
-    alone = F.array(F.struct(F.lit(1).alias("first"), F.lit(1).alias("fresh"), F.lit(0).alias("last")))
-    talks = talks.withColumn("spans", F.when(F.size("sums") > 1, spans).otherwise(alone))
-    windows = talks.select("conv_id", "lead", "rows", F.posexplode("spans").alias("window", "span"))
-    shown = F.expr("""concat(transform(slice(rows, 1, lead), r -> struct(r.target and window = 0 as target, r.head, r.body)),
-                      transform(slice(rows, lead + span.first, span.last - span.first + 1),
-                                (r, i) -> struct(r.target and i >= span.fresh - span.first as target, r.head, r.body)))""")
-    repeated = F.col("span.fresh") - F.col("span.first") + F.when(F.col("window") > 0, F.col("lead")).otherwise(0)
-    windows = windows.select("conv_id", "window", repeated.alias("repeated"), shown.alias("shown"))
+    order = Window.partitionBy("conv_id").orderBy("turn", role, text)
+    rows = turns.select(
+        "conv_id", F.row_number().over(order).alias("n"), (role == "system").alias("system"), (role == "assistant").alias("target"),
+        F.concat(F.lit(OPEN), escape_role(role), F.lit("\n")).alias("head"), escape_text(text).alias("body"),
+        F.sum(tokens(text)).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("sum"))
+    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("n", "system", "target", "head", "body"))).alias("rows"),
+                                        F.sort_array(F.collect_list("sum")).alias("sums"))
+    lead = F.get("rows", F.lit(0))["system"].cast("int")
+
+    def window(span: Column, i: Column) -> Column:
+        part = lambda rows, new: F.transform(rows, lambda r: F.struct((r["target"] & new(r)).alias("target"), r["head"], r["body"]))
+        shown = F.concat(part(F.slice("rows", 1, lead), lambda r: i == 0),
+                         part(F.slice("rows", span["first"], span["last"] - span["first"] + 1), lambda r: r["n"] >= span["fresh"]))
+        repeated = span["fresh"] - span["first"] + F.when(i > 0, lead).otherwise(0)
+        return F.struct(i.alias("window"), repeated.alias("repeated"), shown.alias("shown"))
+
+    # The outer explode keeps Spark from testing the windows' number first, which would build them twice.
+    windows = talks.select("conv_id", F.explode_outer(F.transform(_windows(F.col("sums"), lead, budget, history), window)).alias("w"))
+    windows = windows.select("conv_id", "w.*")
     marked = F.expr(f"""aggregate(shown, struct(0L as at, cast(array() as array<struct<start:bigint,length:bigint>>) as spans),
         (s, r) -> struct(s.at + char_length(r.head) + char_length(r.body) + {len(CLOSE)} as at,
                          if(r.target, concat(s.spans, array(struct(s.at + char_length(r.head) as start,

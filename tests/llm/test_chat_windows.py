@@ -47,5 +47,15 @@ def test_windows_keep_budget_system_turn_and_history(spark):
         assert sum(cost(t.text) for t in r.turns[lead:r.repeated]) <= 80
 
 
+def test_a_very_long_conversation_reads_back_whole(spark):
+    """2,000 invented turns in one conversation."""
+    rows = [(1, t, ["user", "assistant"][t % 2], f"turn {t} " + "word " * (t % 90), None) for t in range(2000)]
+    got = chat.conversation_digests(spark.createDataFrame(rows, SCHEMA)).first()
+    turns = "".join(f"{r[2]}\n{r[3]}\n" for r in rows)
+    loss = "".join(r[3] for r in rows if r[2] == "assistant")
+    assert (got.n_turns, got.turns_sha256) == (2000, hashlib.sha256(turns.encode()).hexdigest())
+    assert (got.loss_chars, got.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
 def test_no_rows(spark):
     assert chat.conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0
