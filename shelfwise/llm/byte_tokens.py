@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,23 @@ class ByteTokenizer:
 
     def __init__(self, folder: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self._full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self._specials = [t.content for t in self._full.get_added_tokens_decoder().values()]
+        self._full_file = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self._full_file, encoding="utf-8") as settings:
+            self._specials = [token["content"] for token in json.load(settings)["added_tokens"]]
         self._whole = "|".join([f"{_SPACE} (?:{_SPACE}|$)", *map(re.escape, self._specials)])
 
+    @cached_property
+    def _full(self):
+        """The full tokenizer, which few texts need."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._full_file)
+
     def _encode_whole(self, text: str) -> list[int]:
         if any(s in text for s in self._specials):
             return self._full.encode(text, add_special_tokens=False).ids

@@ -50,7 +50,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, id_col:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task = _tokenizer(tokenizer_dir), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for batch in small_batches(batches, 1, 24 << 20):  # large enough for words to repeat
+        for batch in small_batches(batches, 1, 8 << 20):  # large enough for words to repeat
             rows = []
             ids, starts = tokenizer.encode(batch.column(1), closing=0)
             for row, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
