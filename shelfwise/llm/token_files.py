@@ -56,8 +56,9 @@ class WordEncoder:
             self._forget()
             fresh = words
         self._places.update(zip(fresh, range(len(self._ids), len(self._ids) + len(fresh))))
-        coded = self._tokenizer.encode_batch(fresh, add_special_tokens=False)
-        self._ids = pa.concat_arrays([self._ids, pa.array([word.ids for word in coded], self._ids.type)])
+        # The tokenizer's own results take far more memory than the ids.
+        parts = (self._tokenizer.encode_batch(fresh[at:at + 10_000], add_special_tokens=False) for at in range(0, len(fresh), 10_000))
+        self._ids = pa.concat_arrays([self._ids, *(pa.array([word.ids for word in part], self._ids.type) for part in parts)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of all texts as int32 lists, the closing id after each; NULL is the empty text."""
@@ -99,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, at = _encoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, 1, 8 << 20):
+        for batch in small_batches(batches, 1, 5 << 20):
             ids = encoder.encode(batch.column(1))
             sizes = pc.list_value_length(ids).cast(pa.int64()).to_numpy()
             first = at + np.cumsum(sizes) - sizes
