@@ -145,10 +145,14 @@ def gradient_step(model: DataFrame, batch: DataFrame, lr: float = LEARNING_RATE,
 
 
 def model_from_parameters(parameters: DataFrame, experiment_id: str, round_: int) -> DataFrame:
-    """The server model (client_id NULL) of one run and round as a model table."""
-    return parameters.where(
-        (F.col("experiment_id") == F.lit(experiment_id)) & (F.col("round") == F.lit(round_))
-        & F.col("client_id").isNull()).select("side", "idx", "bias", "factors")
+    """The server model (client_id NULL) of one run and round as a model table.
+
+    Where a parameter was stored more than once, the row with the largest bias
+    (then factors) counts.
+    """
+    rows = parameters.where(
+        (F.col("experiment_id") == F.lit(experiment_id)) & (F.col("round") == F.lit(round_)) & F.col("client_id").isNull())
+    return rows.groupBy("side", "idx").agg(F.max(F.struct("bias", "factors")).alias("r")).select("side", "idx", "r.bias", "r.factors")
 
 
 def regularization_norm(model: DataFrame) -> Column:

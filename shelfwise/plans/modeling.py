@@ -8,12 +8,15 @@ ties), which covers the most held-out rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import block_training as BT
 from shelfwise.operators import model as MD
 from shelfwise.operators import training as TR
 from shelfwise.operators.recommend import recommend
@@ -22,7 +25,9 @@ from shelfwise.plans.sharding import shards_for
 from shelfwise.session import cut, work_path
 from shelfwise.sources import tables
 
-RATING_COLUMNS = ["user_idx", "item_idx", "rating"]
+DEFAULT_ROUNDS = 10
+DEFAULT_FED_CLIENTS = 5
+CLIENTS_COMPARED = (2, 5, 10)
 # (factors, regularization) of the models that tuning compares.
 SETTINGS_TRIED = tuple(product((10, 20, 32), (0.0001, 0.003)))
 
@@ -57,6 +62,71 @@ def write_model(model: DataFrame, path: str, experiment_id: str = "", round_: in
      .write.mode("overwrite").parquet(path))
 
 
+def client_rows(prepared: Prepared, settings: dict[int, BT.Settings], split: str) -> DataFrame:
+    """A split's rows once per model, with the client that holds the row's user; rows of unassigned users are dropped."""
+    rows, parts = _split(prepared, split), []
+    for model, s in settings.items():
+        if s.federated:
+            owner = shards_for(prepared, s.clients, s.seed).assignment.select("user_idx", F.col("client_id").cast("int").alias("client"))
+            parts.append(rows.join(owner, "user_idx").select(F.lit(model).alias("model"), "client", "user_idx", "item_idx", "rating"))
+        else:
+            parts.append(rows.select(F.lit(model).alias("model"), F.lit(0).alias("client"), "user_idx", "item_idx", "rating"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _by_model(errors: DataFrame) -> dict[int, dict]:
+    return {r["model"]: r.asDict() for r in errors.collect()}  # one row per model
+
+
+@dataclass
+class Scored:
+    """All models after an epoch or round: what trained them, their written parameters and their scores."""
+
+    trained: BT.Trained
+    parameters: DataFrame
+    scores: dict[int, dict[str, float]]
+
+
+def train_and_score(prepared: Prepared, settings: dict[int, BT.Settings]) -> Iterator[Scored]:
+    """Train all models in the same jobs and score them after every epoch or round.
+
+    Centralized: train_loss, val_rmse and val_mae.  Federated: test_rmse and
+    test_mae of the server model with users refitted on train, client_rmse and
+    client_mae (the chosen clients' validation errors weighted by their rows) and
+    client_loss, weighted by their train rows.
+    """
+    validation = cut(client_rows(prepared, settings, "validation"))
+    for trained in BT.train_models(client_rows(prepared, settings, "train"), settings):
+        parameters, scores = cut(trained.parameters()), {}
+        federated = [m for m in trained.means if settings[m].federated]
+        due = reduce(Column.__or__, ((F.col("model") == m) & F.col("client").isin(c) for m, c in trained.chosen.items()))
+        errors = BT.model_errors(parameters, validation.where(due), ["model", "client"]).collect()  # one row per client
+        for m in trained.means:
+            own = [e for e in errors if e["model"] == m]
+            if not own:
+                raise ValueError("no validation rows to score")
+            rmse, mae = (sum(e["n"] * e[c] for e in own) / sum(e["n"] for e in own) for c in ("rmse", "mae"))
+            losses = [trained.client_losses[m, c] for c in trained.chosen[m]]
+            scores[m] = {"client_rmse": rmse, "client_mae": mae, "client_loss": sum(e * n for e, n in losses) / sum(n for _, n in losses)} \
+                if settings[m].federated else {"train_loss": trained.losses[m], "val_rmse": rmse, "val_mae": mae}
+        for k in {settings[m].n_factors for m in federated}:
+            alike = [m for m in federated if settings[m].n_factors == k]
+            fit, test = (BT.for_models(_split(prepared, split), alike) for split in ("train", "test"))
+            for m, e in _by_model(BT.refitted_errors(parameters.where(F.col("model").isin(alike)), fit, test, k)).items():
+                scores[m] |= {"test_rmse": e["rmse"], "test_mae": e["mae"]}
+        yield Scored(trained, parameters, scores)
+
+
+def whole_model(parameters: DataFrame, model: int, prepared: Prepared) -> DataFrame:
+    """One trained model's table; users and items without train rows have zero values."""
+    rows = parameters.where(F.col("model") == model).drop("model")
+    k = rows.where("side = 'item'").select(F.size("factors").alias("k")).first()["k"]
+    everyone = [rows.sparkSession.range(n).select(F.lit(side).alias("side"), F.col("id").alias("idx"), F.lit(0.0).alias("bias"),
+                                                  F.array_repeat(F.lit(0.0), k).alias("factors"))
+                for side, n in (("user", prepared.dataset.n_users), ("item", prepared.dataset.n_items))]
+    return rows.unionByName(everyone[0].unionByName(everyone[1]).join(rows, ["side", "idx"], "left_anti"))
+
+
 def fresh_model(spark: SparkSession, tables_dir: str, n_factors: int = MD.DEFAULT_FACTORS, seed: int = 42,
                 k: int = 20) -> DataFrame:
     """A new model for the dataset prepared from the interactions table."""
@@ -95,15 +165,16 @@ def one_adam_step(spark: SparkSession, tables_dir: str, k: int = 20, seed: int =
 
 def centralized_training(spark: SparkSession, tables_dir: str, n_factors: int = MD.DEFAULT_FACTORS,
                          reg: float = MD.REGULARIZATION, epochs: int = TR.DEFAULT_EPOCHS, seed: int = 42,
-                         k: int = 20, model_dir: str | None = None) -> DataFrame:
+                         k: int = 20, model_dir: str | None = None, learning_rate: float = MD.LEARNING_RATE,
+                         batch_size: int = 1024) -> DataFrame:
     """Train on the prepared train split; write the final model; return per-epoch loss and validation errors."""
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
-    result = TR.train_centralized(_split(prepared, "train"), _split(prepared, "validation"),
-                                  prepared.dataset.n_users, prepared.dataset.n_items, n_factors, reg, epochs, seed)
-    write_model(result.model, model_dir or work_path(spark, "model"))
-    return spark.createDataFrame(
-        [(h["epoch"], h["train_loss"], h["val_rmse"], h["val_mae"]) for h in result.history],
-        "epoch int, train_loss double, val_rmse double, val_mae double")
+    settings = {0: BT.Settings(epochs, 1, n_factors, learning_rate, reg, batch_size, seed)}
+    history = []
+    for step in train_and_score(prepared, settings):
+        history.append((step.trained.step - 1, *(step.scores[0][c] for c in ("train_loss", "val_rmse", "val_mae"))))
+    write_model(whole_model(step.parameters, 0, prepared), model_dir or work_path(spark, "model"))
+    return spark.createDataFrame(history, "epoch int, train_loss double, val_rmse double, val_mae double")
 
 
 def folded_in_score(spark: SparkSession, tables_dir: str, fit: str = "train", score: str = "test",
@@ -114,47 +185,89 @@ def folded_in_score(spark: SparkSession, tables_dir: str, fit: str = "train", sc
     return TR.fold_in_score(model, _split(prepared, fit), _split(prepared, score))
 
 
-def local_client_round(spark: SparkSession, tables_dir: str, clients: int = TR.DEFAULT_FED_CLIENTS,
-                       n_factors: int = MD.DEFAULT_FACTORS, seed: int = 42, k: int = 20) -> DataFrame:
-    """One round of local training on every client of freshly written shards, from a new server model.
+def local_client_round(spark: SparkSession, tables_dir: str, clients: int = DEFAULT_FED_CLIENTS, seed: int = 42, k: int = 20,
+                       local_epochs: int = 1, experiment_id: str | None = None, round_: int | None = None) -> DataFrame:
+    """One round of local training on every client, from a stored server model.
 
-    Returns the clients' uploads: shared parameters (global mean and item side)
-    with each client's loss and train row count.
+    Each client starts from the stored global mean and item side and from its own
+    users' stored values; users and items that the model lacks start afresh.
+    Returns the clients' updated parameters, users included, with each client's
+    mean squared error before its steps and its train row count.
     """
+    stored = cut(stored_model(spark, tables_dir, experiment_id, round_))
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
-    sharded = shards_for(prepared, clients, seed)
-    model = MD.init_model(_split(prepared, "train"), prepared.dataset.n_users, prepared.dataset.n_items,
-                          n_factors, seed)
-    mu, users, items = MD.sides(model)
-    train = sharded.rows.where(F.col("split") == "train").select("client_id", *RATING_COLUMNS)
-    update = TR.train_clients(train, mu.select("mu"), items, users, n_factors)
-    glob = update.mus.select("client_id", F.lit("global").alias("side"), F.lit(0).cast("long").alias("idx"),
-                             F.col("mu").alias("bias"), F.array().cast("array<double>").alias("factors"))
-    item_rows = update.items.select("client_id", F.lit("item").alias("side"), F.col("item_idx").alias("idx"),
-                                    F.col("b_i").alias("bias"), F.col("q_i").alias("factors"))
-    return glob.unionByName(item_rows).join(update.loss, "client_id").select(
-        F.col("client_id").cast("int"), "side", "idx", "bias", "factors", "loss",
-        F.col("num_examples").cast("long"))
-
-
-def federated_training(spark: SparkSession, tables_dir: str, clients: int = TR.DEFAULT_FED_CLIENTS,
-                       rounds: int = TR.DEFAULT_ROUNDS, fraction: float = 1.0, local_epochs: int = 1,
+    return clients_trained_from(stored, prepared, clients, seed, local_epochs)
+
+
+def clients_trained_from(stored: DataFrame, prepared: Prepared, clients: int, seed: int = 42, local_epochs: int = 1) -> DataFrame:
+    """Train every client of a prepared dataset from one model's values (side, idx, bias, factors)."""
+    known = stored.where("side = 'item'").select(F.size("factors").alias("k")).first()
+    mean = stored.where("side = 'global'").select("bias").first()
+    if known is None or mean is None:
+        raise ValueError("the stored model has no global or item rows")
+    settings = {0: BT.Settings(1, clients, known["k"], seed=seed, local_epochs=local_epochs)}
+    rows = cut(client_rows(prepared, settings, "train"))
+    # Items start alike on every client and on the server; a user starts on the client that holds it.
+    everywhere = F.explode(F.array(*map(F.lit, (BT.SERVER, *range(clients))))).alias("client")
+    start = stored.where("side = 'item'").select("*", everywhere).unionByName(
+        stored.where("side = 'user'").join(rows.select("client", F.col("user_idx").alias("idx")).distinct(), "idx"))
+    trained = next(BT.train_models(rows, settings, start.withColumn("model", F.lit(0)), {0: mean["bias"]}))
+    losses = client_losses(rows.sparkSession, trained)
+    return trained.parameters(clients=True).join(F.broadcast(losses), "client").select(
+        F.col("client").alias("client_id"), "side", "idx", "bias", "factors", "loss", "num_examples")
+
+
+def client_losses(spark: SparkSession, trained: BT.Trained) -> DataFrame:
+    """(client, loss, num_examples), one row per client of a single trained model."""
+    return spark.createDataFrame([(c, e, n) for (_, c), (e, n) in trained.client_losses.items()], "client int, loss double, num_examples long")
+
+
+def federated_training(spark: SparkSession, tables_dir: str, clients: int = DEFAULT_FED_CLIENTS,
+                       rounds: int = DEFAULT_ROUNDS, fraction: float = 1.0, local_epochs: int = 1,
                        n_factors: int = MD.DEFAULT_FACTORS, reg: float = MD.REGULARIZATION, seed: int = 42,
-                       k: int = 20, model_dir: str | None = None, experiment_id: str = "federated") -> DataFrame:
-    """Federated rounds over freshly written shards; the server model is written after every round."""
+                       k: int = 20, model_dir: str | None = None, experiment_id: str = "federated",
+                       learning_rate: float = MD.LEARNING_RATE, batch_size: int = 1024) -> DataFrame:
+    """Federated rounds over the client shards; the server model is written after every round."""
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
-    sharded = shards_for(prepared, clients, seed)
-    out = model_dir or work_path(spark, "federated-model")
-
-    def save(r, model, _scores):
-        write_model(model, os.path.join(out, f"round={r}"), experiment_id, r)
-
-    result = TR.train_federated(sharded.rows, _split(prepared, "test"), _split(prepared, "train"),
-                                prepared.dataset.n_users, prepared.dataset.n_items, rounds, fraction,
-                                local_epochs, n_factors, reg, seed, on_round=save)
+    settings = {0: BT.Settings(rounds, clients, n_factors, learning_rate, reg, batch_size, seed, fraction, local_epochs)}
+    out, history = model_dir or work_path(spark, "federated-model"), []
+    for step in train_and_score(prepared, settings):
+        round_ = step.trained.step
+        write_model(whole_model(step.parameters, 0, prepared), os.path.join(out, f"round={round_}"), experiment_id, round_)
+        history.append((round_, len(step.trained.chosen[0]), *(step.scores[0][c] for c in ("test_rmse", "test_mae", "client_rmse"))))
+    return spark.createDataFrame(history, "round int, n_clients int, test_rmse double, test_mae double, client_rmse double")
+
+
+def approaches_compared(spark: SparkSession, tables_dir: str, clients: Iterable[int] = CLIENTS_COMPARED, epochs: int = TR.DEFAULT_EPOCHS,
+                        rounds: int = DEFAULT_ROUNDS, n_factors: int = MD.DEFAULT_FACTORS, reg: float = MD.REGULARIZATION,
+                        seed: int = 42, k: int = 20) -> DataFrame:
+    """What federated training costs in accuracy: one centralized model and one federated model per number of clients.
+
+    All are trained on one split in the same jobs and scored alike on every test
+    row, with user values refitted on the train rows.  ``gap_pct`` is the relative
+    distance from the centralized error; predicting the train mean is the floor.
+    """
+    prepared = prepare_from_tables(spark, tables_dir, k, seed)
+    settings = {0: BT.Settings(epochs, 1, n_factors, regularization=reg, seed=seed)} | {
+        n: BT.Settings(rounds, n, n_factors, regularization=reg, seed=seed) for n in sorted(set(clients))}
+    if any(n < 2 for n in list(settings)[1:]):
+        raise ValueError("a federated model needs two clients or more")
+    last: dict[int, BT.Trained] = {}
+    for trained in BT.train_models(client_rows(prepared, settings, "train"), settings):
+        last |= {m: trained for m in trained.means if settings[m].steps == trained.step}
+    ends = {t.step: t for t in last.values()}.values()
+    parameters = cut(reduce(DataFrame.unionByName, (
+        t.parameters().where(F.col("model").isin([m for m in last if last[m] is t])) for t in ends)))
+    train, test = _split(prepared, "train"), _split(prepared, "test")
+    errors = _by_model(BT.refitted_errors(parameters, BT.for_models(train, list(settings)), BT.for_models(test, list(settings)), n_factors))
+    away = F.col("rating") - F.col("mean")
+    floor = test.crossJoin(F.broadcast(train.agg(F.avg("rating").alias("mean")))).agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(away * away)).alias("rmse"), F.avg(F.abs(away)).alias("mae")).first()
+    best = errors[0]["rmse"]
+    rows = [("train_mean", None, floor), ("centralized", None, errors[0]), *(("federated", n, errors[n]) for n in list(settings)[1:])]
     return spark.createDataFrame(
-        [(s["round"], s["n_clients"], s["test_rmse"], s["test_mae"], s["client_rmse"]) for s in result.rounds],
-        "round int, n_clients int, test_rmse double, test_mae double, client_rmse double")
+        [(name, n, e["n"], e["rmse"], e["mae"], 100 * (e["rmse"] - best) / best) for name, n, e in rows],
+        "approach string, n_clients int, n long, test_rmse double, test_mae double, gap_pct double")
 
 
 def recommended_books(spark: SparkSession, tables_dir: str, n: int = 10, epochs: int = TR.DEFAULT_EPOCHS, seed: int = 42,
@@ -179,13 +292,15 @@ def tuned_model(spark: SparkSession, tables_dir: str, settings: Iterable[tuple[i
         if not (MD.FACTOR_RANGE[0] <= n_factors <= MD.FACTOR_RANGE[1] and 0 <= reg <= 1):
             raise ValueError(f"setting out of bounds: {n_factors} factors, regularization {reg}")
     prepared = prepare_from_tables(spark, tables_dir, k, seed)
-    results = [TR.train_centralized(_split(prepared, "train"), _split(prepared, "validation"), prepared.dataset.n_users,
-                                    prepared.dataset.n_items, n_factors, reg, epochs, seed) for n_factors, reg in settings]
-    best = min(range(len(settings)), key=lambda i: results[i].history[-1]["val_rmse"])
-    write_model(results[best].model, model_dir or work_path(spark, "tuned-model"))
-    test = MD.error_metrics(MD.predict(_split(prepared, "test"), results[best].model)).first()
+    models = {i: BT.Settings(epochs, 1, n_factors, regularization=reg, seed=seed) for i, (n_factors, reg) in enumerate(settings)}
+    for last in train_and_score(prepared, models):
+        scores = last.scores  # those after the last epoch count
+    best = min(models, key=lambda i: scores[i]["val_rmse"])
+    model = cut(whole_model(last.parameters, best, prepared))
+    write_model(model, model_dir or work_path(spark, "tuned-model"))
+    test = MD.error_metrics(MD.predict(_split(prepared, "test"), model)).first()
     return spark.createDataFrame(
-        [(*setting, r.history[-1]["val_rmse"], r.history[-1]["val_mae"], i == best,
+        [(*setting, scores[i]["val_rmse"], scores[i]["val_mae"], i == best,
           *((float(test["rmse"]), float(test["mae"])) if i == best else (None, None)))
-         for i, (setting, r) in enumerate(zip(settings, results))],
+         for i, setting in enumerate(settings)],
         "n_factors int, regularization double, val_rmse double, val_mae double, chosen boolean, test_rmse double, test_mae double")
