@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ordering import global_rank
 from shelfwise.session import cut, ship_library
 
 LEAF = 64
@@ -195,10 +196,26 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 10, rows_per_block: int
             .select("query_id", "rank", "id", "score"))
 
 
+def nearest_rows(vectors: DataFrame, k: int = 10, every: int = 100) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` best other rows for each row whose ``vec_id`` is divisible by ``every``.
+
+    ``vectors`` has vec_id and x (whole numbers).  Rows are told apart by a number
+    of their own, so rows that share a vec_id find each other, and a row without
+    one can be found but never asks.  Vectors of another length than most (the
+    shorter one of a tie) take no part.
+    """
+    usual = vectors.agg(F.mode(F.size("x"), True).alias("usual"))  # one row
+    numbered = global_rank(vectors.join(F.broadcast(usual), F.size("x") == F.col("usual")).select("vec_id", "x"), ["vec_id"], "id")
+    data = numbered.select("id", F.transform("x", lambda v: v.cast("double")).alias("vector"))
+    asked = numbered.where(F.col("vec_id") % every == 0).select("id", F.transform("x", lambda v: v.cast("double")).alias("vector"))
+    names = numbered.select("id", "vec_id")
+    return (top_k(asked, data, k).join(names, "id").withColumnRenamed("id", "found")
+            .join(names.select(F.col("id").alias("query_id"), F.col("vec_id").alias("asked_id")), "query_id")
+            .select(F.col("asked_id").alias("query_id"), "rank", "vec_id", F.col("score").cast("long").alias("score")))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding, by the integer inner product of floor(1024 * x)."""
-    raw = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("x"))
+    raw = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
     whole = raw.where(F.col("x").isNotNull() & F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    data = whole.select("id", F.transform("x", lambda x: F.floor(x * 1024).cast("double")).alias("vector"))
-    found = top_k(data.where("id % 100 = 0"), data)
-    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+    return nearest_rows(whole.select("vec_id", F.transform("x", lambda x: F.floor(x * 1024)).alias("x")))

@@ -46,3 +46,11 @@ def test_odd_rows(spark, tmp_path):
     spark.createDataFrame(data, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
     out = sorted(map(tuple, vs.nearest_embeddings(spark, str(tmp_path)).collect()))
     assert out == [(0, 1, 100, 2 * 512 * 512), (0, 2, 5, 512 * (204 - 103)), (100, 1, 0, 2 * 512 * 512), (100, 2, 5, 512 * (204 - 103))]
+
+
+def test_rows_with_repeated_and_missing_ids(spark):
+    data = [(100, [3, 4]), (100, [3, 4]), (3, [1, 1]), (None, [2, 2]), (7, [9]), (None, [2, 2])]
+    out = vs.nearest_rows(spark.createDataFrame(data, "vec_id long, x array<long>")).collect()
+    own = [(1, 100, 25), (2, None, 14), (3, None, 14), (4, 3, 7)]
+    assert sorted((r["rank"], r.vec_id or -1, r.score) for r in out) == sorted((n, v or -1, s) for n, v, s in own * 2)
+    assert {r.query_id for r in out} == {100}
