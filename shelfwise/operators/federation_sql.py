@@ -58,8 +58,10 @@ FROM b LEFT JOIN f USING (experiment_id, round, side, idx)
 """
 
 MERGE_PARAMETERS = """
-WITH server AS (SELECT * FROM parameters WHERE client_id IS NULL),
-own AS (SELECT * FROM parameters WHERE client_id IS NOT NULL),
+WITH single AS (SELECT * FROM parameters QUALIFY row_number() OVER (
+    PARTITION BY experiment_id, round, client_id, side, idx ORDER BY bias DESC, factors DESC) = 1),
+server AS (SELECT * FROM single WHERE client_id IS NULL),
+own AS (SELECT * FROM single WHERE client_id IS NOT NULL),
 clients AS (SELECT DISTINCT experiment_id, round, client_id FROM own)
 SELECT s.experiment_id, s.round, c.client_id, s.side, s.idx,
        CASE WHEN o.idx IS NOT NULL THEN o.bias ELSE s.bias END AS bias,

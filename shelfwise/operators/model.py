@@ -111,37 +111,45 @@ def sum_vectors(df: DataFrame, keys: list[str], vec: Column, scale: Column) -> D
         F.transform(F.sort_array(F.collect_list(F.struct("__pos", "__v"))), lambda s: s["__v"]).alias("sums"))
 
 
-def gradient_step(model: DataFrame, batch: DataFrame, lr: float = LEARNING_RATE, decay: float = REGULARIZATION,
-                  m: DataFrame | None = None) -> DataFrame:
-    """One Adam step from zero moments on batch MSE plus decay on every parameter.
+def adam_step(model: DataFrame, batch: DataFrame, lr: float = LEARNING_RATE, decay: float = REGULARIZATION) -> DataFrame:
+    """One Adam step on batch MSE plus decay on every parameter; the result is the next step's ``model``.
 
-    g = (2/B) sum(e * x) + decay * theta; the first bias-corrected Adam step is
-    theta - lr * g / (|g| + eps), element by element.  Parameters without batch
-    rows move by decay alone.
+    g = (2/B) sum(e * x) + decay * theta.  Besides side, idx, bias and factors, a
+    row carries ``steps`` and both moments (``first`` and ``second``, the bias's
+    before the factors').  A model without them starts from zero moments.
+    Parameters without batch rows move by decay and momentum alone.
     """
     j = with_params(batch.select("user_idx", "item_idx", "rating"), model).withColumn(
         "__e", prediction() - F.col("rating"))
     b = j.agg(F.count(F.lit(1)).alias("B"), F.sum("__e").alias("__mu_sum"))
-    user_b = j.groupBy(F.col("user_idx").alias("idx")).agg(F.sum("__e").alias("__bsum"))
-    item_b = j.groupBy(F.col("item_idx").alias("idx")).agg(F.sum("__e").alias("__bsum"))
-    user_v = sum_vectors(j, ["user_idx"], F.col("q_i"), F.col("__e")).withColumnRenamed("user_idx", "idx")
-    item_v = sum_vectors(j, ["item_idx"], F.col("p_u"), F.col("__e")).withColumnRenamed("item_idx", "idx")
-    grads = (user_b.join(user_v, "idx", "full").withColumn("side", F.lit("user"))
-             .unionByName(item_b.join(item_v, "idx", "full").withColumn("side", F.lit("item")))
-             .unionByName(b.select(F.lit(0).cast("long").alias("idx"), F.col("__mu_sum").alias("__bsum"),
-                                   F.lit(None).cast("array<double>").alias("sums"), F.lit("global").alias("side"))))
+    one = F.array(F.lit(1.0))
+    sums = (sum_vectors(j.select(F.col("user_idx").alias("idx"), "__e", F.concat(one, F.col("q_i")).alias("__x")), ["idx"], F.col("__x"), F.col("__e"))
+            .withColumn("side", F.lit("user"))
+            .unionByName(sum_vectors(j.select(F.col("item_idx").alias("idx"), "__e", F.concat(one, F.col("p_u")).alias("__x")), ["idx"],
+                                     F.col("__x"), F.col("__e")).withColumn("side", F.lit("item")))
+            .unionByName(b.select(F.lit(0).cast("long").alias("idx"), F.array("__mu_sum").alias("sums"), F.lit("global").alias("side"))))
     # b is a single row
-    joined = model.join(grads, ["side", "idx"], "left").crossJoin(F.broadcast(b.select("B")))
+    rows = model.join(sums, ["side", "idx"], "left").crossJoin(F.broadcast(b.select("B"))).withColumn(
+        "theta", F.concat(F.array("bias"), F.col("factors")))
+    zeros = F.array_repeat(F.lit(0.0), F.size("theta"))
+    if "steps" not in model.columns:
+        rows = rows.withColumns({"steps": F.lit(0).cast("long"), "first": zeros, "second": zeros})
     scale = F.try_divide(F.lit(2.0), F.col("B"))
-
-    def step(theta: Column, s: Column) -> Column:
-        g = F.coalesce(F.coalesce(s, F.lit(0.0)) * scale, F.lit(0.0)) + F.lit(decay) * theta
-        return theta - F.lit(lr) * g / (F.abs(g) + F.lit(ADAM_EPS))
-
-    new_factors = F.when(F.col("sums").isNull(), F.transform("factors", lambda t: step(t, F.lit(None)))).otherwise(
-        F.zip_with("factors", "sums", lambda t, s: step(t, s)))
-    return joined.select("side", "idx", step(F.col("bias"), F.col("__bsum")).alias("bias"),
-                         new_factors.alias("factors"))
+    gradient = F.zip_with("theta", F.coalesce("sums", zeros), lambda t, s: F.coalesce(s * scale, F.lit(0.0)) + F.lit(decay) * t)
+    rows = rows.withColumn("gradient", gradient)
+    blend = lambda old, new, beta: F.zip_with(old, new, lambda m, g: beta * m + (1 - beta) * g)
+    rows = rows.withColumns({"steps": F.col("steps") + 1, "first": blend("first", "gradient", ADAM_BETA1),
+                             "second": blend("second", F.transform("gradient", lambda g: g * g), ADAM_BETA2)})
+    unbiased = lambda moment, beta: moment / (1 - F.pow(F.lit(beta), F.col("steps")))
+    move = F.zip_with("first", "second", lambda m, v: lr * unbiased(m, ADAM_BETA1) / (F.sqrt(unbiased(v, ADAM_BETA2)) + ADAM_EPS))
+    new = F.zip_with("theta", move, lambda t, d: t - d)
+    return rows.withColumn("theta", new).select(
+        "side", "idx", F.col("theta")[0].alias("bias"), F.slice("theta", 2, F.size("theta") - 1).alias("factors"), "steps", "first", "second")
+
+
+def gradient_step(model: DataFrame, batch: DataFrame, lr: float = LEARNING_RATE, decay: float = REGULARIZATION) -> DataFrame:
+    """The model (side, idx, bias, factors) after one Adam step from zero moments."""
+    return adam_step(model.select("side", "idx", "bias", "factors"), batch, lr, decay).select("side", "idx", "bias", "factors")
 
 
 def model_from_parameters(parameters: DataFrame, experiment_id: str, round_: int) -> DataFrame:

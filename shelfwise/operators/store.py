@@ -276,7 +276,7 @@ def upsert_migrated(target: DataFrame, migrated: DataFrame) -> DataFrame:
         elif c in ("name", "metrics", "updated_at", "completed_at"):
             out.append(F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
-            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}")).alias(c))
+            out.append(F.when(F.col("t.id").isNotNull(), F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     return j.select(*out)
 
 

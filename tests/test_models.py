@@ -10,6 +10,7 @@ from shelfwise.operators import federation as FD
 from shelfwise.operators import model as MD
 from shelfwise.operators import training as TR
 from shelfwise.plans import modeling
+from shelfwise.session import cut
 
 MODEL_SCHEMA = "side string, idx long, bias double, factors array<double>"
 
@@ -73,6 +74,43 @@ def test_gradient_step_matches_numpy(spark):
         np.testing.assert_allclose(got[key][1], vec - 0.02 * g_v / (np.abs(g_v) + 1e-8), rtol=1e-9, atol=1e-12)
 
 
+def test_three_adam_steps_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    model, rows = _small_model(spark, rng)
+    batches = [[(0, 1, 4.0), (0, 2, 3.0), (1, 1, 5.0)], [(3, 0, 2.0), (3, 0, 1.0)], [(0, 1, 1.0), (2, 2, 5.0)]]
+    theta = {(r[0], r[1]): np.array([r[2], *r[3]], dtype=float) for r in rows}
+    first, second = ({key: np.zeros_like(v) for key, v in theta.items()} for _ in range(2))
+    for t, batch in enumerate(batches, 1):
+        grads = {key: 0.003 * v for key, v in theta.items()}
+        for u, i, r in batch:
+            p, q = theta["user", u], theta["item", i]
+            e = 2 / len(batch) * (theta["global", 0][0] + p[0] + q[0] + p[1:] @ q[1:] - r)
+            grads["global", 0] = grads["global", 0] + e
+            grads["user", u] = grads["user", u] + e * np.array([1, *q[1:]])
+            grads["item", i] = grads["item", i] + e * np.array([1, *p[1:]])
+        for key, g in grads.items():
+            first[key] = 0.9 * first[key] + 0.1 * g
+            second[key] = 0.999 * second[key] + 0.001 * g ** 2
+            theta[key] = theta[key] - 0.02 * (first[key] / (1 - 0.9 ** t)) / (np.sqrt(second[key] / (1 - 0.999 ** t)) + 1e-8)
+        model = cut(MD.adam_step(model, spark.createDataFrame(batch, "user_idx long, item_idx long, rating double")))
+    for r in model.collect():
+        np.testing.assert_allclose([r["bias"], *r["factors"]], theta[r["side"], r["idx"]], rtol=1e-9, atol=1e-12)
+        assert r["steps"] == 3
+
+
+def test_repeated_parameter_rows_count_once(spark):
+    rows = [("e", 1, None, "global", 0, 3.0, []), ("e", 1, None, "user", 0, 0.5, [1.0]), ("e", 1, None, "user", 0, 0.5, [2.0]),
+            ("e", 1, None, "item", 0, 0.1, [1.0]), ("e", 1, None, "item", 0, 0.1, [1.0]), ("e", 1, 4, "item", 0, 0.2, [1.0]), ("e", 1, 4, "item", 0, 0.3, [1.0])]
+    params = spark.createDataFrame(
+        rows, "experiment_id string, round int, client_id int, side string, idx long, bias double, factors array<double>")
+    model = MD.model_from_parameters(params, "e", 1)
+    data = spark.createDataFrame([(0, 0, 4.0)], "user_idx long, item_idx long, rating double")
+    assert [r["prediction"] for r in MD.predict(data, model).collect()] == [5.6]
+    assert TR.fold_in_score(model, data, data).first()["n"] == 1 and MD.gradient_step(model, data).count() == 3
+    merged = {(r["side"], r["idx"]): r["bias"] for r in FD.merge_parameters(params).collect()}
+    assert merged == {("global", 0): 3.0, ("user", 0): 0.5, ("item", 0): 0.3} and FD.merge_parameters(params).count() == 3
+
+
 def test_init_model_distribution_and_repeatability(spark):
     train = spark.createDataFrame([(0, 0, 4.0), (1, 1, 2.0)], "user_idx long, item_idx long, rating double")
     m = MD.init_model(train, 300, 200, 20, seed=5)

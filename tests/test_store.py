@@ -97,3 +97,11 @@ def test_history_documents(spark):
         ("centralized_eval", "mae", "round_3"), ("train", "loss", "round_2"),
         ("validation", "rmse", "epoch_0"), ("validation", "mae", "epoch_0"), ("training", "loss", "epoch_0")}
     assert [r["path"] for r in H.invalid_histories(docs).collect()] == ["results/federated/seed_2/metrics.json"]
+
+
+def test_migration_keeps_an_existing_runs_missing_status(spark, sf001):
+    migrated = S.migrate_experiments(tables.experiments(spark, sf001))
+    target = migrated.limit(1).withColumn("status", F.lit(None).cast("string")).withColumn("started_at", F.lit(None).cast("timestamp_ntz"))
+    run = target.first()["id"]
+    row = S.upsert_migrated(target, migrated).where(F.col("id") == run).first()
+    assert (row["status"], row["started_at"]) == (None, None) and row["updated_at"] is not None
