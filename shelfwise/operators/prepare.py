@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import global_rank, seeded_hash
 from shelfwise.functions.ratings import parse_rating, rejection_reason
-from shelfwise.session import cut_counted
+from shelfwise.session import cut, cut_counted, cut_observed
 
 DEFAULT_K = 20
 MAX_PASSES = 20
@@ -73,29 +73,44 @@ class CoreResult:
     rows: int
 
 
+def _peel(rows: DataFrame, own: DataFrame, own_id: str, k: int, other: DataFrame, other_id: str) -> tuple[DataFrame, DataFrame, int]:
+    """Drop the ids of ``own`` with fewer than ``k`` rows and take their rows off the counts of ``other``.
+
+    Both hold the remaining ids with their row counts ``n``.  Only the rows of
+    dropped ids are moved.  Returns both tables and the number of dropped rows.
+    """
+    lost = (rows.join(own.where(F.col("n") < k).select(own_id), own_id, "left_semi").join(other.select(other_id), other_id, "left_semi")
+            .groupBy(other_id).agg(F.count(F.lit(1)).alias("lost")))
+    left = other.join(lost, other_id, "left").withColumn("lost", F.coalesce("lost", F.lit(0)))
+    left, seen = cut_observed(left.select(other_id, (F.col("n") - F.col("lost")).alias("n"), "lost"), lost=F.sum("lost"))
+    return own.where(F.col("n") >= k), left.where("n > 0").select(other_id, "n"), int(seen["lost"] or 0)
+
+
 def k_core(ratings: DataFrame, k_users: int = DEFAULT_K, k_items: int | None = None,
            max_passes: int = MAX_PASSES) -> CoreResult:
     """Repeat (users with >= k rows, then items with >= k rows) until a pass drops nothing.
 
     The confirming pass is counted; ``converged`` is False only when the last
-    allowed pass still dropped rows.  Each pass is materialised so the plan
-    stays one pass deep, and semi-joins let AQE split a very popular item or
-    user across tasks.
+    allowed pass still dropped rows.  The first pass, which drops most rows,
+    filters and writes what is left.  Later ones keep the row counts of users and
+    items and subtract the rows of those that fell below k, so they move only
+    what changed; the rows themselves are filtered once at the end.
     """
     k_items = k_users if k_items is None else k_items
-    current, start = cut_counted(ratings.select("user_id", "book_id", "rating"))
-    before = start
+    given, start = cut_counted(ratings.select("user_id", "book_id", "rating"))
     if start == 0:
-        return CoreResult(current, 0, True, 0, 0)
-    passes, converged = 0, False
-    while passes < max_passes:
-        passes += 1
-        current, after = cut_counted(active_items(active_users(current, k_users), k_items))
-        if after == before:
-            converged = True
-            break
-        before = after
-    return CoreResult(current, passes, converged, start, before if converged else after)
+        return CoreResult(given, 0, True, 0, 0)
+    rows, left = cut_counted(active_items(active_users(given, k_users), k_items))
+    passes, dropped = 1, start - left
+    if dropped and passes < max_passes:
+        users, items = (cut(rows.groupBy(c).agg(F.count(F.lit(1)).alias("n"))) for c in ("user_id", "book_id"))
+        while dropped and passes < max_passes:
+            passes += 1
+            users, items, of_users = _peel(rows, users, "user_id", k_users, items, "book_id")
+            items, users, of_items = _peel(rows, items, "book_id", k_items, users, "user_id")
+            dropped = of_users + of_items
+        rows, left = cut_counted(rows.join(users.select("user_id"), "user_id", "left_semi").join(items.select("book_id"), "book_id", "left_semi"))
+    return CoreResult(rows, passes, not dropped, start, left)
 
 
 def k_core_rows(ratings: DataFrame, k_users: int = DEFAULT_K, k_items: int | None = None,

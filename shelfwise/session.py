@@ -12,8 +12,10 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -82,13 +84,34 @@ def cut(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``cut`` that also returns the number of rows written, observed during the write itself."""
+def cut_observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``cut`` that also returns aggregates of the written rows, observed during the write itself."""
     spark = df.sparkSession
     path = work_path(spark, "cut")
     seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.parquet(path), int(seen.get["rows"])
+    df.observe(seen, *(measure.alias(name) for name, measure in measures.items())).write.parquet(path)
+    return spark.read.parquet(path), seen.get
+
+
+def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut`` that also returns the number of rows written."""
+    frame, seen = cut_observed(df, rows=F.count(F.lit(1)))
+    return frame, int(seen["rows"])
+
+
+@contextmanager
+def bucketed(df: DataFrame, keys: list[str], buckets: int) -> Iterator[DataFrame]:
+    """``df`` as a table in buckets by ``keys``, so later joins and groupings by them move none of its rows.
+
+    The files lie in the shared checkpoint folder; the table's name is dropped at the end.
+    """
+    spark, name = df.sparkSession, f"shelfwise_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys)
+     .option("path", work_path(spark, "buckets")).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import block_training as BT
 from shelfwise.plans import modeling
 from shelfwise.plans.preparation import prepare_from_tables
+from shelfwise.session import bucketed
 
 
 def drawn_ratings(n_users=60, n_items=40, seed=5):
@@ -112,3 +113,15 @@ def test_approaches_are_scored_alike(spark, sf001):
 def test_no_rows(spark):
     with pytest.raises(ValueError):
         next(BT.train_models(frame(spark, [], {0: 1}), {0: BT.Settings()}))
+
+
+def test_ratings_stay_where_they_are(spark):
+    """Only parameters are shuffled: the plan of a stratum has no exchange above the ratings' scan."""
+    keys = ["model", "client", "lane"]
+    cells = spark.createDataFrame([(0, 0, n, n, [1], [1], [2.0]) for n in range(4)],
+                                  "model int, client int, lane int, item_block int, users array<long>, items array<long>, ratings array<double>")
+    state = spark.createDataFrame([], BT._STATE)
+    with bucketed(cells, keys, 4) as table:
+        out = BT._train_stratum(state, table, {}, {}, 4, 0, (1, 0))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1, plan
