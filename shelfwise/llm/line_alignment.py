@@ -136,9 +136,8 @@ def shared_line_blocks(docs: DataFrame, min_words: int = 20, id_col: str = "doc_
     """(id, blocks) of the documents that repeat an earlier one's lines; blocks are (first, last) line numbers."""
     lines = cut(line_table(docs.select(F.col(id_col).alias("id"), text_col).where(F.col(id_col).isNotNull()), min_words))
     runs = lines.select("id", F.explode(F.array_distinct(F.concat("runs", "short"))).alias("run")).where("run != 0")
-    # Every id sets one of 64 bits, so up to ``few`` documents are always seen as few, however often an id repeats.
     firsts = (runs.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("latest"),
-                                      F.expr("bit_count(bit_or(shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))))").alias("holders"))
+                                      F.count_distinct(F.when(F.col("run") % 2 != 0, F.col("id"))).alias("holders"))
               .where("earlier < latest").where((F.col("run") % 2 == 0) | (F.col("holders") <= few)))
     pairs = (runs.join(firsts.select("run", "earlier"), "run").where("earlier < id")
              .groupBy("earlier", "id").agg(F.collect_set(F.when(F.col("run") % 2 != 0, F.col("run"))).alias("rare")))

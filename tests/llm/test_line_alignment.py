@@ -63,3 +63,12 @@ def test_rare_short_lines_go_and_stock_lines_stay(spark):
     assert out == [*rows[:31], (41, "second wording\nnew end")]
     many = docs.union(spark.createDataFrame([(41, rare)] * 20, docs.schema))
     assert la.shared_line_blocks(many).where("doc_id = 41").count() == 1
+
+
+def test_a_short_line_goes_while_ten_documents_hold_it(spark):
+    """Lines held by 2 to 20 documents, each with its own wording."""
+    rows = [(100 * n + i, f"shared by {n} of them\nown {n} {i}") for n in range(2, 21) for i in range(n)]
+    out = la.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in out:
+        n, i = divmod(r.doc_id, 100)
+        assert r.text.startswith("shared") == (i == 0 or n > 10), r
