@@ -6,8 +6,8 @@ corpus size.  A configuration is a set of lengths that fit one sequence
 together.  The linear program over configurations (cover every length's count
 with as few sequences as possible) is solved by multiplicative weights: lengths
 that are covered too little gain weight, and a knapsack dynamic program finds the
-configurations worth most under the current weights.  The solution is rounded
-down, and best fit places what is left.  Tasks then look up each piece's place.
+configurations worth most under the current weights.  The solution's full
+sequences are rounded down, and best fit places what is left.  Tasks then look up each piece's place.
 """
 
 from __future__ import annotations
@@ -148,13 +148,20 @@ def best_fit(left: np.ndarray, groups: list[tuple[tuple[int, ...], int]]) -> lis
     return [g for room in by_room for g in room]
 
 
-def plan_sequences(counts: np.ndarray, **options) -> list[tuple[tuple[int, ...], int]]:
-    """Groups of equal sequences (their lengths, how many) that hold every piece once."""
-    left = counts.copy()
+def plan_sequences(counts: np.ndarray, taken: float = 0.9, **options) -> list[tuple[tuple[int, ...], int]]:
+    """Groups of equal sequences (their lengths, how many) that hold every piece once.
+
+    Of the program's solution, the share ``taken`` of every configuration that
+    fills its sequence is rounded down and used, so no room is lost to it and
+    enough short pieces are left to fill the other sequences by best fit.
+    """
+    capacity, left = len(counts) - 1, counts.copy()
     groups = []
     for config, share in sorted(solve_configurations(counts, **options).items(), key=lambda c: -c[1]) if counts.any() else []:
+        if sum(config) < capacity:
+            continue
         lengths, times = np.unique(config, return_counts=True)
-        n = min(int(share), int((left[lengths] // times).min()))
+        n = min(int(taken * share), int((left[lengths] // times).min()))
         if n:
             left[lengths] -= n * times
             groups.append((config, n))
