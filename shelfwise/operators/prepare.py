@@ -79,7 +79,8 @@ def _peel(rows: DataFrame, own: DataFrame, own_id: str, k: int, other: DataFrame
     Both hold the remaining ids with their row counts ``n``.  Only the rows of
     dropped ids are moved.  Returns both tables and the number of dropped rows.
     """
-    lost = (rows.join(own.where(F.col("n") < k).select(own_id), own_id, "left_semi").join(other.select(other_id), other_id, "left_semi")
+    # Rows that were gone before have no partner in ``other``.
+    lost = (rows.join(own.where(F.col("n") < k).select(own_id), own_id, "left_semi")
             .groupBy(other_id).agg(F.count(F.lit(1)).alias("lost")))
     left = other.join(lost, other_id, "left").withColumn("lost", F.coalesce("lost", F.lit(0)))
     left, seen = cut_observed(left.select(other_id, (F.col("n") - F.col("lost")).alias("n"), "lost"), lost=F.sum("lost"))
@@ -103,7 +104,8 @@ def k_core(ratings: DataFrame, k_users: int = DEFAULT_K, k_items: int | None = N
     rows, left = cut_counted(active_items(active_users(given, k_users), k_items))
     passes, dropped = 1, start - left
     if dropped and passes < max_passes:
-        users, items = (cut(rows.groupBy(c).agg(F.count(F.lit(1)).alias("n"))) for c in ("user_id", "book_id"))
+        users, items = (rows.groupBy(c).agg(F.count(F.lit(1)).alias("n")) for c in ("user_id", "book_id"))
+        users = cut(users)
         while dropped and passes < max_passes:
             passes += 1
             users, items, of_users = _peel(rows, users, "user_id", k_users, items, "book_id")
