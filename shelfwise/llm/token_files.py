@@ -28,6 +28,7 @@ from shelfwise.llm.textbytes import small_batches
 from shelfwise.session import ship_library, work_path
 
 END_ID = 1
+WORD_END = "</w>"  # closes every word's last token in vocabularies that mark word ends
 COUNTERS = ("file", "first", "n_tokens")  # columns stored as differences
 
 
@@ -44,6 +45,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._end_id, self._limit = end_id, limit
+        self._closes_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._closes_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -55,17 +58,35 @@ class WordEncoder:
         if len(self._places) + len(fresh) > self._limit:
             self._forget()
             fresh = words
-        self._places.update(zip(fresh, range(len(self._ids), len(self._ids) + len(fresh))))
-        # The tokenizer's own results take far more memory than the ids.
-        parts = (self._tokenizer.encode_batch(fresh[at:at + 10_000], add_special_tokens=False) for at in range(0, len(fresh), 10_000))
-        self._ids = pa.concat_arrays([self._ids, *(pa.array([word.ids for word in part], self._ids.type) for part in parts)])
+        # Words of letters alone are encoded some at a time, which is faster.
+        plain = [word for word in fresh if word.isalpha()]
+        other = [word for word in fresh if not word.isalpha()]
+        self._places.update(zip(plain + other, range(len(self._ids), len(self._ids) + len(fresh))))
+        parts = [self._encode_words(words[at:at + 10_000], together) for words, together in ((plain, 50), (other, 1)) for at in range(0, len(words), 10_000)]
+        self._ids = pa.concat_arrays([self._ids, *parts])
+
+    def _encode_words(self, words: list[str], together: int) -> pa.Array:
+        """Ids of every word, encoded ``together`` at a time and parted where a token closes a word."""
+        groups = [words[at:at + together] for at in range(0, len(words), together)]
+        coded = self._tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        values, sizes = [], []
+        for group, found in zip(groups, coded):
+            ids = np.array(found.ids, np.int32)
+            ends = np.flatnonzero(self._closes_word[ids]) + 1 if len(group) > 1 else np.array([len(ids)])
+            if len(ends) != len(group):  # a word has parts of its own
+                alone = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in group]
+                ids, ends = np.array(sum(alone, []), np.int32), np.cumsum([len(own) for own in alone])
+            values.append(ids)
+            sizes.append(np.diff(ends, prepend=0))
+        offsets = np.cumsum(np.concatenate([[0], *sizes]))
+        return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(np.concatenate(values)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of all texts as int32 lists, the closing id after each; NULL is the empty text."""
         texts = texts.cast(pa.large_string()).fill_null("")
         # Words with and without capitals or a full stop are then one word; special tokens' strings stay as they are.
-        # Of the letters, only the dotted capital I ends in a mark when lower-cased, which the full stop would join.
-        plain = pc.ascii_lower(pc.replace_substring_regex(texts, r"([^\PLİ])([.,;:!?])", r"\1 \2"))
+        # Latin letters but the dotted capital I never end in a mark, which the full stop would join, when normalised.
+        plain = pc.ascii_lower(pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,;:!?])", r"\1 \2"))
         words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
         ends = np.asarray(words.offsets, np.int64) - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()

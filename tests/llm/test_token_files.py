@@ -12,7 +12,7 @@ from shelfwise.llm import token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PARTS = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", " ", "word", "Words", "ÜNÏ", "ü", "̈", "don't", "'S", "3½", "日本",
-         "<|endoftext|>", "<|STARTOFTEXT|>", "x" * 90, ".", "!?", ".̈", "é", "ΑΣ", "İ"]
+         "<|endoftext|>", "<|STARTOFTEXT|>", "x" * 90, ".", "!?", ".̈", "é", "ΑΣ", "İ", "\u0958"]
 
 
 def odd_texts(n=600):
