@@ -1,10 +1,14 @@
 """Streams equal their batch counterparts, also when the input arrives in several batches and runs restart."""
 
+import datetime as dt
 import os
 import tempfile
+import time
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from shelfwise import schemas
 from shelfwise.operators import store as S
 from shelfwise.sources import tables
 from shelfwise.streaming import metric_streams as MS
@@ -78,22 +82,44 @@ def test_run_streams_in_seq_order_equal_batch(spark, sf001):
     assert _same(status, batch.select(*RS.STATUS_COLUMNS))
 
 
-def test_progress_fold_rules(spark):
-    import pandas as pd
-    ev = pd.DataFrame([
-        {"event_id": 1, "seq": 1, "kind": "step", "step": "training", "epoch": None, "round": None,
-         "total_epochs": None, "total_rounds": None, "experiment_type": "centralized"},
-        {"event_id": 2, "seq": 2, "kind": "start", "step": None, "epoch": None, "round": None,
-         "total_epochs": 8, "total_rounds": None, "experiment_type": "centralized"},
-        {"event_id": 3, "seq": 3, "kind": "step", "step": "training", "epoch": 2, "round": None,
-         "total_epochs": None, "total_rounds": None, "experiment_type": "centralized"},
-        {"event_id": 4, "seq": 4, "kind": "step", "step": "checkpointing", "epoch": None, "round": None,
-         "total_epochs": None, "total_rounds": None, "experiment_type": "centralized"},
-        {"event_id": 4, "seq": 4, "kind": "step", "step": "checkpointing", "epoch": None, "round": None,
-         "total_epochs": None, "total_rounds": None, "experiment_type": "centralized"},
-    ])
-    state = RS.fold_progress(None, ev)
+EVENT = {"experiment_id": "r1", "event_id": 0, "seq": 0, "kind": "step", "step": None, "epoch": None, "round": None, "total_epochs": None,
+         "total_rounds": None, "rmse": None, "mae": None, "seconds": None, "at": dt.datetime(2026, 1, 1)}
+
+
+def _events(*changes):
+    """Made-up events of one centralized run."""
+    return [Row(**(EVENT | {"event_id": n, "seq": n} | change)) for n, change in enumerate(changes, 1)]
+
+
+def test_progress_fold_rules():
+    typed = lambda rows: [Row(**r.asDict(), experiment_type="centralized") for r in rows]
+    events = typed(_events({"step": "training"}, {"kind": "start", "total_epochs": 8}, {"step": "training", "epoch": 2},
+                           {"step": "checkpointing"}, {"event_id": 4, "seq": 4, "step": "checkpointing"}))
+    state = RS.fold_progress(None, events)
     assert (state["status"], state["step"], state["step_number"], state["current_epoch"]) == (
         "training", "checkpointing", 3, 2)
-    done = RS.fold_progress(state, pd.DataFrame([dict(ev.iloc[0], event_id=5, seq=5, kind="complete")]))
+    done = RS.fold_progress(state, typed(_events({"event_id": 5, "seq": 5, "kind": "complete"})))
     assert (done["step_number"], done["current_epoch"], RS.percent(done["step_number"])) == (6, 8, 100)
+
+
+def test_progress_survives_restarts_and_expires_after_the_end(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src, sink, ck = (os.path.join(work, name) for name in ("src", "sink", "ck"))
+    runs = tables.experiments(spark, sf0001).limit(1).withColumn("id", F.explode(F.array(F.lit("r1"), F.lit("r2")))).withColumn("experiment_type", F.lit("centralized"))
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, schemas.RUN_EVENTS).select(*schemas.RUN_EVENTS.names).coalesce(1).write.mode("append").parquet(src)
+        return RS.stream_progress(spark, src, runs, sink, ck, expire_ms=1).where("experiment_id = 'r1'").first()
+
+    row = lambda r: tuple(r.asDict().get(n) for n in schemas.RUN_EVENTS.names)
+    first = _events({"kind": "start", "total_epochs": 8}, {"step": "training", "epoch": 3}, {"kind": "complete"}, {"step": "training", "epoch": 1})
+    assert arrive(*map(row, first[:2])).current_epoch == 3
+    assert arrive(*map(row, first[:2])).current_epoch == 3  # redelivered
+    done = arrive(row(first[2]))
+    assert (done.status, done.current_epoch) == ("completed", 8)
+    # The timer fires once a later batch moves the watermark; then the same start is a new run.
+    time.sleep(0.1)
+    other = row(first[0])
+    arrive(*[tuple("r2" if v == "r1" else v for v in other)])
+    arrive(*[tuple("r2" if v == "r1" else v for v in other)])
+    assert arrive(other).status == "training"
