@@ -2,11 +2,13 @@
 
 A text's key is a 64-bit hash.  A directory maps the first bits of the keys to
 buckets; it starts with one bucket and doubles while a bucket that can still be
-split holds more than its capacity.  Copies are combined in the tasks that read
-them, so a text that fills a third of the table counts as one entry per task.
-The buckets lie in the shared folder as one table in key order, each read and
-written by the task that owns its range.  Where several rows share a key, their
-texts are compared byte by byte; different texts with one key form a chain.
+split holds more rows than its capacity.  Every row is placed by the directory,
+and copies are looked for within its bucket only.  They are combined in the
+tasks that read them, so a text that fills a third of the table counts as one
+entry per task.  The buckets lie in the shared folder as one table in key order,
+each read and written by the task that owns its range.  Where several rows of a
+bucket share a key, their texts are compared byte by byte; different texts with
+one key form a chain.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfwise.session import cut
 
 MAX_DEPTH = 16
+HOT_SHARE = 10_000  # at most this many texts can each fill more than one part in HOT_SHARE of the rows
 
 
 def lower_ascii(text: Column) -> Column:
@@ -57,47 +60,62 @@ def _cell(key: str) -> Column:
     return F.shiftrightunsigned(F.col(key), 64 - MAX_DEPTH).cast("int")
 
 
+def _directory(prints: DataFrame, capacity: int) -> DataFrame:
+    """(cell, depth, bucket) for every key prefix of MAX_DEPTH bits."""
+    # At most 2**MAX_DEPTH counts reach the driver, however many texts there are.
+    counts = {r["cell"]: r["n"] for r in prints.groupBy(_cell("key").alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    return prints.sparkSession.createDataFrame(
+        [(cell, depth, prefix << (MAX_DEPTH - depth)) for cell, (depth, prefix) in enumerate(split_buckets(counts, capacity))],
+        "cell int, depth int, bucket int")
+
+
 def copy_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000,
                key: Callable[[Column], Column] = F.xxhash64) -> tuple[DataFrame, DataFrame]:
     """Index all texts; returns the documents' fingerprints and the index.
 
-    Fingerprints: ``id_col``, key, text_sha256.  Index: one row per different
-    text: bucket, depth, key, link (place in the key's chain), text_sha256,
-    keep_id (the largest id), group_size.  Both are written to the shared folder.
+    Fingerprints: id, row (a number of its own), bucket, key, text_sha256.
+    Index: one row per different text: bucket, depth, key, text_sha256, keep (id
+    and row of the document that stays), group_size.  Both come from the shared folder.
     """
-    texts = docs.select(F.col(id_col), lower_ascii(F.col(text_col)).alias("norm")).withColumn("key", key(F.col("norm")))
-    prints = cut(texts.select(id_col, "key", F.sha2("norm", 256).alias("text_sha256")))
-    by_key = prints.groupBy("key").agg(
-        F.count(F.lit(1)).alias("group_size"), F.max(id_col).alias("keep_id"), F.max("text_sha256").alias("text_sha256"))
-    by_key = cut(by_key)
-    # At most 2**MAX_DEPTH counts reach the driver, however many texts there are.
-    counts = {r["cell"]: r["n"] for r in by_key.groupBy(_cell("key").alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    spark = docs.sparkSession
-    directory = spark.createDataFrame(
-        [(cell, depth, prefix << (MAX_DEPTH - depth)) for cell, (depth, prefix) in enumerate(split_buckets(counts, capacity))],
-        "cell int, depth int, bucket int")
-
-    shared = by_key.where("group_size > 1").select(F.col("key").alias("shared_key"))
-    # Grouping by the text itself compares whole texts; equal ones combine before the shuffle.
-    chained = (texts.join(shared, F.col("key") == F.col("shared_key"), "left_semi")
-               .groupBy("key", "norm").agg(F.count(F.lit(1)).alias("group_size"), F.max(id_col).alias("keep_id"))
-               .select("key", "group_size", "keep_id", F.sha2("norm", 256).alias("text_sha256")))
-    entries = by_key.where("group_size = 1").select(*chained.columns).unionByName(chained)
-    index = (entries.withColumn("cell", _cell("key")).join(F.broadcast(directory), "cell").drop("cell")
-             .repartitionByRange("bucket", "key", "text_sha256").sortWithinPartitions("bucket", "key", "text_sha256"))
-    return prints, cut(index)
+    texts = docs.select(F.col(id_col).alias("id"), lower_ascii(F.col(text_col)).alias("norm"),
+                        F.monotonically_increasing_id().alias("row")).withColumn("key", key(F.col("norm")))
+    prints = cut(texts.select("id", "row", "key", F.sha2("norm", 256).alias("text_sha256")))
+    directory = F.broadcast(_directory(prints, capacity))  # 2**MAX_DEPTH rows
+
+    def place(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cell", _cell("key")).join(directory, "cell").drop("cell")
+
+    prints = place(prints)
+    size, keep = F.count(F.lit(1)).alias("group_size"), F.max(F.struct("id", "row")).alias("keep")
+    found = cut(prints.groupBy("bucket", "depth", "key").agg(size, keep, F.max("text_sha256").alias("text_sha256")))
+    shared = found.where("group_size > 1").select("bucket", "key")
+    # Grouping by the text itself compares whole texts; equal ones combine before the shuffle.  Row numbers are taken
+    # from the fingerprints, since a second reading may number rows otherwise.
+    chained = (place(texts.drop("row")).join(shared, ["bucket", "key"], "left_semi").groupBy("bucket", "depth", "key", "norm").agg(size)
+               .select("bucket", "depth", "key", "group_size", F.sha2("norm", 256).alias("text_sha256")))
+    last = prints.groupBy("bucket", "key", "text_sha256").agg(keep)
+    chained = chained.join(last, ["bucket", "key", "text_sha256"])
+    index = found.where("group_size = 1").unionByName(chained)
+    return prints, cut(index.repartitionByRange("bucket", "key", "text_sha256").sortWithinPartitions("bucket", "key", "text_sha256"))
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **index_options) -> DataFrame:
     """One row per document: which copy stays (the largest id), the group's size and the text's digest.
 
     Texts are equal when identical after lower-casing A-Z; NULL equals the empty
-    text.  Rows repeated whole count as copies and each comes back.
+    text.  Exactly one row of a group is kept, also where rows are repeated
+    whole; a row without an id only if no row of its group has one.
     """
     prints, index = copy_index(docs, id_col, text_col, **index_options)
-    found = index.select(F.col("key").alias("index_key"), F.col("text_sha256").alias("index_sha256"), "keep_id", "group_size")
-    return (prints.join(found, (F.col("key") == F.col("index_key")) & (F.col("text_sha256") == F.col("index_sha256")))
-            .select(id_col, "keep_id", "group_size", (F.col(id_col) == F.col("keep_id")).alias("kept"), "text_sha256"))
+    place = ["bucket", "key", "text_sha256"]
+    entries = index.select(*place, "keep", "group_size")
+    most = index.agg(F.sum("group_size").alias("n")).first()["n"] or 0
+    hot = F.col("group_size") > most / HOT_SHARE
+    # Texts with very many copies are looked up where their rows lie: there are fewer than HOT_SHARE of them.
+    many = F.broadcast(entries.where(hot))
+    rows = prints.join(many, place).unionByName(prints.join(many, place, "left_anti").join(entries.where(~hot), place))
+    return rows.select(F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
+                       (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

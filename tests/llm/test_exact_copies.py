@@ -5,27 +5,30 @@ from pyspark.sql import functions as F
 from shelfwise.llm import exact_copies as copies
 
 ROWS = [(1, "Same TEXT é"), (2, "same text é"), (3, "same text É"), (4, None), (5, ""), (6, " "), (7, "x" * 50000),
-        (8, "X" * 50000), (9, "alone"), (9, "alone"), (10, "ÀB"), (11, "Àb")]
+        (8, "X" * 50000), (9, "alone"), (9, "alone"), (10, "ÀB"), (11, "Àb"),
+        (None, "alone"), (None, "no id"), (None, "no ID")]
 
 
 def expected():
     norm = ["".join(c.lower() if "A" <= c <= "Z" else c for c in t or "") for _, t in ROWS]
-    out = []
+    out, seen = [], set()
     for (i, _), n in zip(ROWS, norm):
         group = [j for (j, _), m in zip(ROWS, norm) if m == n]
-        out.append((i, max(group), len(group), i == max(group), hashlib.sha256(n.encode()).hexdigest()))
-    return sorted(out)
+        keep = max((j for j in group if j is not None), default=None)
+        out.append((i, keep, len(group), i == keep and n not in seen, hashlib.sha256(n.encode()).hexdigest()))
+        seen |= {n} if i == keep else set()  # of repeated rows one stays
+    return sorted(out, key=str)
 
 
 def test_groups_match_a_plain_comparison(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumn("key", F.lit("a clashing name"))
-    assert sorted(map(tuple, copies.exact_copies(docs).collect())) == expected()
+    assert sorted(map(tuple, copies.exact_copies(docs).collect()), key=str) == expected()
 
 
 def test_colliding_keys_form_chains(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string")
     weak = copies.exact_copies(docs, key=lambda text: F.length(text).cast("long"), capacity=1)
-    assert sorted(map(tuple, weak.collect())) == expected()
+    assert sorted(map(tuple, weak.collect()), key=str) == expected()
     assert copies.exact_copies(docs.where("false")).count() == 0
 
 
