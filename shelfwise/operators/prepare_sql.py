@@ -100,3 +100,16 @@ SELECT book_id, ratings, rating_mean, ratings / (SELECT count(*) FROM core) AS s
        row_number() OVER (ORDER BY ratings DESC, book_id ASC) AS popularity_rank
 FROM per_item
 """
+
+SIMILAR_BOOKS = _core_ctes() + """,
+own AS (SELECT user_id, book_id, avg(rating) AS r FROM core GROUP BY ALL),
+v AS (SELECT user_id, book_id, round(r - avg(r) OVER (PARTITION BY user_id), 12) AS x FROM own),
+norm AS (SELECT book_id, sqrt(sum(x * x)) AS size FROM v GROUP BY ALL),
+pair AS (SELECT a.book_id AS book_id, b.book_id AS similar_book_id, sum(a.x * b.x) AS dot, count(*) AS readers
+         FROM v a JOIN v b ON a.user_id = b.user_id AND a.book_id <> b.book_id GROUP BY ALL),
+alike AS (SELECT p.book_id, similar_book_id, round(dot / (m.size * n.size), 9) AS similarity, readers
+          FROM pair p JOIN norm m ON p.book_id = m.book_id JOIN norm n ON similar_book_id = n.book_id WHERE dot > 0)
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, similar_book_id) AS INTEGER) AS rank,
+       similar_book_id, similarity, readers
+FROM alike WHERE similarity > 0 QUALIFY rank <= 10
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare as P
 from shelfwise.operators.drift import dataset_drift, snapshot
+from shelfwise.operators.similar import similar_books
 from shelfwise.session import checkpoint_root, path_exists, work_path
 from shelfwise.sources import dataset as D
 from shelfwise.sources import tables
@@ -187,6 +188,11 @@ def core_drift(spark: SparkSession, tables_dir: str, earlier: str | None = "2026
     return dataset_drift(*cores)
 
 
+def books_rated_alike(spark: SparkSession, tables_dir: str, n: int = 10, k: int = P.DEFAULT_K) -> DataFrame:
+    """Per book of the training set, the ``n`` books that the same readers rate most alike."""
+    return similar_books(P.k_core(P.explicit_ratings(tables.interactions(spark, tables_dir)), k).ratings, n)
+
+
 def prepare_from_files(spark: SparkSession, path: str, output_dir: str | None = None, k: int = P.DEFAULT_K,
                        seed: int = P.DEFAULT_SEED) -> DataFrame:
     """Prepare and write a dataset from JSON Lines exports of shelf interactions; returns its rows as written.

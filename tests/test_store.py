@@ -3,12 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import histories as H
 from shelfwise.operators import store as S
 from shelfwise.plans import store_jobs
 from shelfwise.sources import tables
+from tests.compare import assert_same_rows
 
 
 def test_delete_twice_deletes_nothing(spark, sf001):
@@ -105,3 +107,23 @@ def test_migration_keeps_an_existing_runs_missing_status(spark, sf001):
     run = target.first()["id"]
     row = S.upsert_migrated(target, migrated).where(F.col("id") == run).first()
     assert (row["status"], row["started_at"]) == (None, None) and row["updated_at"] is not None
+
+
+def test_restored_store_equals_the_backup(spark, sf0001):
+    runs, metrics = tables.experiments(spark, sf0001), tables.metrics(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="restore-test-")
+    store_jobs.snapshot_tables(runs, metrics, root, "day")
+    backup, out = os.path.join(root, "day"), os.path.join(root, "restored")
+    damaged = runs.where("status != 'failed'").withColumn("name", F.concat("name", F.lit(" ")))
+    actions = {r["action"] for r in store_jobs.restore_store(damaged, metrics.limit(3), backup, out).collect()}
+    assert actions == {"restored", "reverted"}
+    again = [spark.read.parquet(os.path.join(out, name)) for name in ("experiments", "metrics")]
+    assert_same_rows(again[0].select(*runs.columns), runs, 0)
+    assert_same_rows(again[1].select(*metrics.columns), metrics, 0)
+    second = store_jobs.restore_store(*again, backup, os.path.join(root, "twice"))
+    assert {r["action"] for r in second.collect()} == {"unchanged"}
+    # A backup that misses rows is refused before anything is written.
+    runs.limit(1).write.mode("overwrite").json(os.path.join(backup, "experiments"))
+    with pytest.raises(ValueError):
+        store_jobs.restore_store(damaged, metrics, backup, os.path.join(root, "never"))
+    assert not os.path.exists(os.path.join(root, "never"))
