@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def snapshot(interactions: DataFrame, before: str | None) -> DataFrame:
-    """The interactions last touched before a time; all of them without one."""
-    if before is None:
-        return interactions
-    return interactions.where(F.coalesce("date_updated", "date_added") < F.lit(before).cast("timestamp_ntz"))
+def snapshot(interactions: DataFrame, before: str | None, since: str | None = None) -> DataFrame:
+    """The interactions last touched before a time and not before another; a missing time sets no bound."""
+    touched = F.coalesce("date_updated", "date_added")
+    if before is not None:
+        interactions = interactions.where(touched < F.lit(before).cast("timestamp_ntz"))
+    return interactions if since is None else interactions.where(touched >= F.lit(since).cast("timestamp_ntz"))
 
 
 def dataset_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -131,6 +131,12 @@ def id_dictionary(ratings: DataFrame, id_col: str, idx_col: str) -> DataFrame:
     return global_rank(ids, [F.col(id_col).asc()], idx_col).select(id_col, F.col(idx_col).cast("long"))
 
 
+def extended_dictionary(ratings: DataFrame, known: DataFrame, id_col: str, idx_col: str) -> DataFrame:
+    """The known ids with their numbers, then the other ids of ``ratings`` numbered on from there."""
+    fresh = id_dictionary(ratings.select(id_col).distinct().join(known, id_col, "left_anti"), id_col, idx_col)
+    return known.select(id_col, idx_col).unionByName(fresh.withColumn(idx_col, F.col(idx_col) + F.lit(known.count())))
+
+
 def encode_ratings(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Replace ids by dense indices; an id missing from a dictionary gives NULL."""
     return (

@@ -11,23 +11,27 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ordering import global_rank
 from shelfwise.operators import block_training as BT
 from shelfwise.operators import model as MD
+from shelfwise.operators import prepare as P
 from shelfwise.operators import training as TR
+from shelfwise.operators.drift import snapshot
 from shelfwise.operators.recommend import recommend
 from shelfwise.plans.preparation import Prepared, prepare_from_tables
 from shelfwise.plans.sharding import shards_for
-from shelfwise.session import cut, work_path
+from shelfwise.session import cut, cut_counted, work_path
 from shelfwise.sources import tables
 
 DEFAULT_ROUNDS = 10
 DEFAULT_FED_CLIENTS = 5
 CLIENTS_COMPARED = (2, 5, 10)
+BACKTEST_CUTS = ("2026-04-01", "2026-05-01", "2026-06-01")
 # (factors, regularization) of the models that tuning compares.
 SETTINGS_TRIED = tuple(product((10, 20, 32), (0.0001, 0.003)))
 
@@ -304,3 +308,65 @@ def tuned_model(spark: SparkSession, tables_dir: str, settings: Iterable[tuple[i
           *((float(test["rmse"]), float(test["mae"])) if i == best else (None, None)))
          for i, setting in enumerate(settings)],
         "n_factors int, regularization double, val_rmse double, val_mae double, chosen boolean, test_rmse double, test_mae double")
+
+
+def backtested_model(spark: SparkSession, tables_dir: str, cuts: Iterable[str] = BACKTEST_CUTS, epochs: int = TR.DEFAULT_EPOCHS,
+                     n_factors: int = MD.DEFAULT_FACTORS, reg: float = MD.REGULARIZATION, seed: int = 42, k: int = 20) -> DataFrame:
+    """Per cut date: a model of the ratings known by then, scored on the new ratings until the next cut.
+
+    ``mean_rmse`` is the error of always predicting the mean training rating.
+    Models are numbered and trained one by one, so later ratings can't influence an earlier cut.
+    """
+    inter, cuts, out = tables.interactions(spark, tables_dir), sorted(set(cuts)), []
+    for since, until in zip(cuts, [*cuts[1:], None]):
+        core = P.k_core(P.explicit_ratings(snapshot(inter, since)), k)
+        users, items = (cut(P.id_dictionary(core.ratings, *names)) for names in (("user_id", "user_idx"), ("book_id", "item_idx")))
+        numbered = lambda rows: rows.join(users, "user_id").join(items, "book_id").select(
+            F.lit(0).alias("model"), F.lit(0).alias("client"), "user_idx", "item_idx", "rating")
+        train = cut(numbered(core.ratings))
+        test, n = cut_counted(numbered(P.explicit_ratings(snapshot(inter, until, since))).join(train, ["user_idx", "item_idx"], "left_anti"))
+        errors = (None, None, None)
+        if n:
+            for trained in BT.train_models(train, {0: BT.Settings(epochs, 1, n_factors, regularization=reg, seed=seed)}):
+                parameters = trained.parameters()
+            scored = BT.model_errors(parameters, test).first()
+            mean = train.agg(F.avg("rating")).first()[0]
+            errors = (test.agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0], scored["rmse"], scored["mae"])
+        out.append((since, core.rows, n, *errors))
+    return spark.createDataFrame(out, "cut string, n_train long, n_test long, mean_rmse double, test_rmse double, test_mae double").withColumn(
+        "cut", F.col("cut").cast("timestamp_ntz"))
+
+
+def chunks_by_rating(train: DataFrame, sizes: Iterable[int]) -> DataFrame:
+    """(user_idx, client): users by their mean rating, cut into consecutive chunks of the given sizes."""
+    ranked = global_rank(train.groupBy("user_idx").agg(F.avg("rating").alias("mean")), ["mean", "user_idx"], "place")
+    ends = list(accumulate(sizes))
+    return ranked.select("user_idx", sum((F.col("place") >= end).cast("int") for end in ends[:-1]) + F.lit(0) if ends[:-1]
+                         else F.lit(0)).toDF("user_idx", "client")
+
+
+def client_skew_compared(spark: SparkSession, tables_dir: str, clients: int = DEFAULT_FED_CLIENTS, rounds: int = DEFAULT_ROUNDS,
+                         n_factors: int = MD.DEFAULT_FACTORS, reg: float = MD.REGULARIZATION, seed: int = 42, k: int = 20) -> DataFrame:
+    """Federated training on a random mix of readers and on clients of alike raters: the error of each client and of all.
+
+    Both models are trained in the same jobs with equal settings; only the users per client differ.
+    """
+    prepared = prepare_from_tables(spark, tables_dir, k, seed)
+    train, test = cut(_split(prepared, "train")), _split(prepared, "test")
+    mixed = shards_for(prepared, clients, seed).assignment.select("user_idx", F.col("client_id").cast("int").alias("client"))
+    mixed = cut(mixed.join(train.select("user_idx").distinct(), "user_idx", "left_semi"))
+    sizes = {r["client"]: r["count"] for r in mixed.groupBy("client").count().collect()}  # one row per client
+    alike = chunks_by_rating(train, [sizes.get(c, 0) for c in range(clients)])
+    owners = cut(mixed.select(F.lit(0).alias("model"), "client", "user_idx").unionByName(
+        alike.select(F.lit(1).alias("model"), "client", "user_idx")))
+    rows = cut(train.join(owners, "user_idx"))
+    settings = {m: BT.Settings(rounds, clients, n_factors, regularization=reg, seed=seed) for m in (0, 1)}
+    for trained in BT.train_models(rows, settings):
+        last = trained
+    parameters, held_out = cut(last.parameters()), cut(test.join(owners, "user_idx"))
+    per_client, overall = (BT.refitted_errors(parameters, rows, held_out, n_factors, keys=keys) for keys in (["model", "client"], ["model"]))
+    count = lambda *keys: rows.groupBy(*keys).agg(F.count_distinct("user_idx").alias("n_users"), F.avg("rating").alias("train_mean"))
+    report = count("model", "client").join(per_client, ["model", "client"], "left").unionByName(
+        count("model").join(overall, "model", "left").withColumn("client", F.lit(None).cast("int")))
+    return report.select(F.when(F.col("model") == 0, "random").otherwise("by_rating").alias("sharding"), F.col("client").alias("client_id"),
+                         "n_users", "train_mean", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.col("rmse").alias("test_rmse"))

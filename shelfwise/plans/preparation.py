@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import prepare as P
 from shelfwise.operators.drift import dataset_drift, snapshot
 from shelfwise.operators.similar import similar_books
-from shelfwise.session import checkpoint_root, path_exists, work_path
+from shelfwise.session import checkpoint_root, cut, cut_counted, path_exists, work_path
 from shelfwise.sources import dataset as D
 from shelfwise.sources import tables
 from shelfwise.sources.raw import read_interactions
@@ -26,40 +26,77 @@ class Prepared:
     dataset: D.Dataset
 
 
-def prepare_dataset(interactions: DataFrame, output_dir: str, k: int = P.DEFAULT_K,
-                    val_ratio: float = P.VALIDATION_RATIO, test_ratio: float = P.TEST_RATIO,
-                    seed: int = P.DEFAULT_SEED, max_passes: int = P.MAX_PASSES) -> Prepared:
-    """Explicit ratings -> k-core -> dense ids -> exact seeded split -> statistics -> written dataset.
-
-    Raises ValueError, before anything is written, when the filtered set has
-    fewer than 100 users, 100 items or 1,000 rows.
-    """
+def _core_facts(interactions: DataFrame, core: P.CoreResult, config: dict, smallest: bool) -> dict:
+    """The metadata of a dataset made from a core; a core below the minimum sizes is a ValueError if ``smallest``."""
     raw = interactions.select("user_id", "book_id", "rating")
     rejected = {r["reason"]: int(r["n"]) for r in
                 P.reject_ratings(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    core = P.k_core(P.explicit_ratings(raw), k, k, max_passes)
     stats_row = P.dataset_statistics(P.finite_ratings(raw), core.ratings).first().asDict()
-    P.validate_dataset(stats_row["filtered_users"] or 0, stats_row["filtered_items"] or 0, core.rows)
-    users = P.id_dictionary(core.ratings, "user_id", "user_idx")
-    items = P.id_dictionary(core.ratings, "book_id", "item_idx")
-    encoded = P.encode_ratings(core.ratings, users, items)
-    rows = P.split_ratings(encoded, core.rows, val_ratio, test_ratio, seed)
-    n_train, n_val, n_test = P.split_sizes(core.rows, val_ratio, test_ratio)
-    metadata = {
-        "config": {"min_user_ratings": k, "min_item_ratings": k, "validation_ratio": val_ratio,
-                   "test_ratio": test_ratio, "seed": seed, "max_passes": max_passes},
+    if smallest:
+        P.validate_dataset(stats_row["filtered_users"] or 0, stats_row["filtered_items"] or 0, core.rows)
+    return {
+        "config": config,
         "passes": core.passes,
         "converged": core.converged,
         "rejected": {"missing": rejected.get("missing", 0), "unparseable": rejected.get("unparseable", 0),
                      "not_positive": rejected.get("not_positive", 0)},
         "statistics": stats_row,
-        "split_sizes": {"train": n_train, "validation": n_val, "test": n_test},
         "files": [D.RATINGS, D.USERS, D.ITEMS, D.METADATA],
     }
+
+
+def prepare_dataset(interactions: DataFrame, output_dir: str, k: int = P.DEFAULT_K,
+                    val_ratio: float = P.VALIDATION_RATIO, test_ratio: float = P.TEST_RATIO,
+                    seed: int = P.DEFAULT_SEED, max_passes: int = P.MAX_PASSES, smallest: bool = True) -> Prepared:
+    """Explicit ratings -> k-core -> dense ids -> exact seeded split -> statistics -> written dataset.
+
+    Raises ValueError, before anything is written, when the filtered set has
+    fewer than 100 users, 100 items or 1,000 rows, unless ``smallest`` is False.
+    """
+    core = P.k_core(P.explicit_ratings(interactions), k, k, max_passes)
+    metadata = _core_facts(interactions, core, _config(k, val_ratio, test_ratio, seed, max_passes), smallest)
+    users = P.id_dictionary(core.ratings, "user_id", "user_idx")
+    items = P.id_dictionary(core.ratings, "book_id", "item_idx")
+    encoded = P.encode_ratings(core.ratings, users, items)
+    rows = P.split_ratings(encoded, core.rows, val_ratio, test_ratio, seed)
+    metadata["split_sizes"] = dict(zip(P.SPLITS, P.split_sizes(core.rows, val_ratio, test_ratio)))
     D.write_dataset(output_dir, rows, users, items, metadata)
     return Prepared(output_dir, D.open_dataset(interactions.sparkSession, output_dir))
 
 
+def _config(k: int, val_ratio: float, test_ratio: float, seed: int, max_passes: int) -> dict:
+    return {"min_user_ratings": k, "min_item_ratings": k, "validation_ratio": val_ratio,
+            "test_ratio": test_ratio, "seed": seed, "max_passes": max_passes}
+
+
+def refresh_dataset(interactions: DataFrame, earlier: D.Dataset, output_dir: str) -> DataFrame:
+    """Write a dataset of all interactions that keeps the numbers and splits of an earlier one.
+
+    ``interactions`` holds the rows of the earlier dataset and newer ones.  Known
+    users and books keep their index and known rows their split, so models trained
+    on the earlier dataset fit the new one; new ids are numbered on, and the new rows
+    are split among themselves.  Settings are those of the earlier dataset.
+    Returns the written rows with ``is_new``.
+    """
+    config = earlier.metadata["config"]
+    ratios, seed = (config["validation_ratio"], config["test_ratio"]), config["seed"]
+    core = P.k_core(P.explicit_ratings(interactions), config["min_user_ratings"], config["min_item_ratings"], config["max_passes"])
+    metadata = _core_facts(interactions, core, config, True)
+    users = cut(P.extended_dictionary(core.ratings, earlier.users, "user_id", "user_idx"))
+    items = cut(P.extended_dictionary(core.ratings, earlier.items, "book_id", "item_idx"))
+    # More ratings never push a row out of the core, so every known row is still there; repeated rows count one by one.
+    known, own = earlier.ratings, ["user_id", "book_id", "rating"]
+    fresh, n = cut_counted(core.ratings.select(own).exceptAll(known.select(own)))
+    before = earlier.metadata["split_sizes"]
+    metadata["split_sizes"] = {name: size + before[name] for name, size in zip(P.SPLITS, P.split_sizes(n, *ratios))}
+    split = P.split_ratings(P.encode_ratings(fresh, users, items), n, *ratios, seed)
+    columns = ["user_id", "book_id", "user_idx", "item_idx", "rating", "split"]
+    rows = cut(known.select(*columns, F.lit(False).alias("is_new")).unionByName(split.select(*columns, F.lit(True).alias("is_new"))))
+    D.write_dataset(output_dir, rows, users, items, metadata)
+    D.open_dataset(interactions.sparkSession, output_dir)  # checks the written parts
+    return rows
+
+
 def prepared_rows(prepared: Prepared) -> DataFrame:
     return prepared.dataset.ratings.select(
         "user_id", "book_id", F.col("user_idx").cast("long"), F.col("item_idx").cast("long"),
@@ -188,6 +225,15 @@ def core_drift(spark: SparkSession, tables_dir: str, earlier: str | None = "2026
     return dataset_drift(*cores)
 
 
+def refreshed_dataset(spark: SparkSession, tables_dir: str, before: str = "2026-04-01", k: int = P.DEFAULT_K,
+                      seed: int = P.DEFAULT_SEED, output_dir: str | None = None) -> DataFrame:
+    """Prepare a dataset from the interactions before a date, then bring it up to date with the later ones."""
+    inter = tables.interactions(spark, tables_dir)
+    earlier = prepare_dataset(snapshot(inter, before), work_path(spark, "dataset"), k, seed=seed, smallest=False)
+    return refresh_dataset(inter, earlier.dataset, output_dir or work_path(spark, "dataset")).select(
+        "user_id", "book_id", "user_idx", "item_idx", "rating", "split", "is_new")
+
+
 def books_rated_alike(spark: SparkSession, tables_dir: str, n: int = 10, k: int = P.DEFAULT_K) -> DataFrame:
     """Per book of the training set, the ``n`` books that the same readers rate most alike."""
     return similar_books(P.k_core(P.explicit_ratings(tables.interactions(spark, tables_dir)), k).ratings, n)

@@ -24,6 +24,9 @@ RATINGS = "ratings"
 USERS = "users"
 ITEMS = "items"
 METADATA = "metadata"
+# Stated, so that a dataset without rows can be opened too.
+SCHEMAS = {RATINGS: "user_id string, book_id string, user_idx long, item_idx long, rating double, split string",
+           USERS: "user_id string, user_idx long", ITEMS: "book_id string, item_idx long"}
 
 
 def write_dataset(output_dir: str, rows: DataFrame, users: DataFrame, items: DataFrame, metadata: dict) -> None:
@@ -60,9 +63,10 @@ class Dataset:
         return int(self.metadata["statistics"]["filtered_items"])
 
 
-def _require(spark: SparkSession, path: str, what: str) -> DataFrame:
+def _require(spark: SparkSession, dataset_dir: str, part: str, what: str) -> DataFrame:
+    path = os.path.join(dataset_dir, part)
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(SCHEMAS[part]).parquet(path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"dataset {what} missing at {path}") from exc
 
@@ -81,9 +85,9 @@ def read_metadata(spark: SparkSession, dataset_dir: str) -> dict:
 def open_dataset(spark: SparkSession, dataset_dir: str, check_sizes: bool = True) -> Dataset:
     """Open a prepared dataset; a missing part or split sizes that differ from the metadata are errors."""
     metadata = read_metadata(spark, dataset_dir)
-    ratings = _require(spark, os.path.join(dataset_dir, RATINGS), "ratings")
-    users = _require(spark, os.path.join(dataset_dir, USERS), "user dictionary")
-    items = _require(spark, os.path.join(dataset_dir, ITEMS), "item dictionary")
+    ratings = _require(spark, dataset_dir, RATINGS, "ratings")
+    users = _require(spark, dataset_dir, USERS, "user dictionary")
+    items = _require(spark, dataset_dir, ITEMS, "item dictionary")
     ds = Dataset(ratings, users, items, metadata)
     if check_sizes:
         expected = metadata["split_sizes"]
