@@ -1,9 +1,9 @@
 """Books that the same readers rate alike: exact cosine similarity between all books.
 
-The sparse reader-by-book matrix is multiplied with itself in blocks.  A task
-gets the ratings of one part of the readers for two blocks of books and adds up
-dense products in NumPy, so its memory depends on the block size only, and a
-reader of very many books never becomes a list of pairs.
+The products of a reader's ratings are added up per pair of books, first among
+the readers of one part, then over all parts, so the work follows the pairs of
+books that readers have in common, not all pairs of books.  A reader of very
+many books is split into pairs of blocks of books, so a task's memory stays bounded.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from shelfwise.session import cut, cut_counted, ship_library
 
 BLOCK = 2048
 PART_ROWS = 1_000_000
-_READERS = 512  # readers multiplied at once
 
 
 def centred_ratings(ratings: DataFrame) -> DataFrame:
@@ -31,31 +30,44 @@ def centred_ratings(ratings: DataFrame) -> DataFrame:
     return own.join(mean, "user_id").select("user_id", "book_id", F.round(F.col("rating") - F.col("mean"), 12).alias("value"))
 
 
-def _products(block: int):
-    """Per pair of books of two blocks: the sum of the products of their values and their common readers."""
-
-    def multiply(key: tuple, rows: pa.Table) -> pa.Table:
-        first, second = key[0].as_py() * block, key[1].as_py() * block
-        users = np.unique(rows.column("user_idx").to_numpy(), return_inverse=True)[1]
-        items, values = rows.column("item_idx").to_numpy(), rows.column("value").to_numpy()
-        order = np.argsort(users, kind="stable")
-        users, items, values = users[order], items[order], values[order]
-        dot, both = np.zeros((block, block)), np.zeros((block, block), np.float32)
-        for start in range(0, int(users[-1]) + 1, _READERS):
-            at = slice(*np.searchsorted(users, (start, start + _READERS)))
-            sides = []
-            for offset in (first, second):
-                here = (items[at] >= offset) & (items[at] < offset + block)
-                place = users[at][here] - start, items[at][here] - offset
-                value, read = np.zeros((_READERS, block)), np.zeros((_READERS, block), np.float32)
-                value[place], read[place] = values[at][here], 1
-                sides.append((value, read))
-            dot += sides[0][0].T @ sides[1][0]
-            both += sides[0][1].T @ sides[1][1]
-        a, b = np.nonzero(np.triu(both, 1) if first == second else both)
-        return pa.table({"a": a + first, "b": b + second, "dot": dot[a, b], "readers": both[a, b].astype(np.int64)})
-
-    return multiply
+def _products(key: tuple, rows: pa.Table) -> pa.Table:
+    """Per pair of books that a reader of the part has in common: the sum of the products of their values and their readers.
+
+    With two different blocks of books, each pair has one book of either.
+    """
+    users, items, values, own = (rows.column(c).to_numpy() for c in ("user_idx", "item_idx", "value", "own"))
+    order = np.lexsort((items, users))
+    users, items, values, own = users[order], items[order], values[order], own[order]
+    place, end = np.arange(len(users)), np.searchsorted(users, users, "right")
+    start = place + 1  # a book meets the reader's later ones
+    first, second = key[1].as_py(), key[2].as_py()
+    if first != second:  # a book of the first block meets all of the second, which follow the reader's last one of the first
+        begin, before = np.searchsorted(users, users), np.r_[0, np.cumsum(own == first)]
+        start = np.where(own == first, begin + before[end] - before[begin], end)
+    partners = end - start
+    a = np.repeat(place, partners)
+    b = np.arange(len(a)) + np.repeat(start - np.r_[0, np.cumsum(partners)[:-1]], partners)
+    span = int(items.max()) + 1
+    pairs, pair = np.unique(items[a] * span + items[b], return_inverse=True)
+    return pa.table({"a": pairs // span, "b": pairs % span, "dot": np.bincount(pair, values[a] * values[b], len(pairs)),
+                     "readers": np.bincount(pair, minlength=len(pairs))})
+
+
+def in_cells(rows: DataFrame, count: int, block: int, part_rows: int) -> DataFrame:
+    """The ratings with the cell (part, first, second) in which their books meet the reader's others.
+
+    Only ratings of readers with more than ``block`` books come several times.
+    """
+    own = F.floor(F.col("item_idx") / F.lit(block)).cast("int")
+    read = rows.groupBy("user_idx").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set(own)).alias("blocks"))
+    few = F.col("n") <= block
+    n_pairs = read.where(few).agg(F.sum(F.col("n") * F.col("n")) / 2).first()[0] or 0
+    part = F.pmod(F.xxhash64("user_idx"), F.lit(max(1, math.ceil(count / part_rows), math.ceil(n_pairs / block ** 2))))
+    # All books of most readers meet in one cell; of a reader of very many, each two blocks meet in one.
+    others = F.when(few, F.array(F.lit(-1))).otherwise(F.col("blocks"))
+    return (rows.withColumn("own", own).join(read.select("user_idx", others.alias("others")), "user_idx").withColumn("part", part)
+            .withColumn("other", F.explode("others")).withColumn("mine", F.when(F.col("other") < 0, F.col("other")).otherwise(F.col("own")))
+            .select("part", F.least("mine", "other").alias("first"), F.greatest("mine", "other").alias("second"), "own", "user_idx", "item_idx", "value"))
 
 
 def similar_books(ratings: DataFrame, n: int = 10, block: int = BLOCK, part_rows: int = PART_ROWS) -> DataFrame:
@@ -68,13 +80,8 @@ def similar_books(ratings: DataFrame, n: int = 10, block: int = BLOCK, part_rows
     values = cut(centred_ratings(ratings))
     books, users = cut(id_dictionary(values, "book_id", "item_idx")), id_dictionary(values, "user_id", "user_idx")
     rows, count = cut_counted(values.join(books, "book_id").join(users, "user_id").select("user_idx", "item_idx", "value"))
-    last = rows.agg(F.max("item_idx").alias("i")).first()["i"] or 0
-    own = F.floor(F.col("item_idx") / F.lit(block)).cast("int")
-    # A row meets every block of books; each two blocks meet once.
-    cells = (rows.withColumn("own", own).withColumn("part", F.pmod(F.xxhash64("user_idx"), F.lit(max(1, math.ceil(count / part_rows)))))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(int(last // block)))))
-             .select(F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "part", "user_idx", "item_idx", "value"))
-    pairs = (cells.groupBy("first", "second", "part").applyInArrow(_products(block), "a long, b long, dot double, readers long")
+    cells = in_cells(rows, count, block, part_rows)
+    pairs = (cells.groupBy("part", "first", "second").applyInArrow(_products, "a long, b long, dot double, readers long")
              .groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("readers").alias("readers")).where("dot > 0"))
     norms = cut(rows.groupBy("item_idx").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm")))
     for side in "ab":

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelfwise.operators.drift import snapshot
-from shelfwise.operators.similar import similar_books
+from shelfwise.operators.similar import in_cells, similar_books
 from shelfwise.plans import modeling, preparation
 from shelfwise.session import work_path
 from shelfwise.sources import tables
@@ -54,3 +54,11 @@ def test_similar_books_do_not_depend_on_blocks(spark):
     assert_same_rows(whole, similar_books(ratings, block=7, part_rows=60))
     assert whole.where((F.col("book_id") == "only") | (F.col("similar_book_id") == "only")).count() == 0
     assert similar_books(ratings.where("false")).count() == 0
+
+
+def test_ratings_of_ordinary_readers_are_sent_once(spark):
+    """However many books there are, only readers of more than a block of them are split."""
+    rows = [(u, 40 * u + i, 1.0) for u in range(20) for i in range(4)] + [(99, 10 * i, 1.0) for i in range(12)]
+    cells = in_cells(spark.createDataFrame(rows, "user_idx long, item_idx long, value double"), len(rows), 10, 1000)
+    assert cells.where("user_idx < 99").count() == 80
+    assert cells.where("user_idx = 99").count() == 12 * 12  # each of its blocks holds one book
