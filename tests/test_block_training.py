@@ -125,3 +125,12 @@ def test_ratings_stay_where_they_are(spark):
         out = BT._train_stratum(state, table, {}, {}, 4, 0, (1, 0))
         plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1, plan
+
+
+@pytest.mark.parametrize("clients, tables", [(1, 3), (3, 4)])
+def test_parameters_are_written_once_per_epoch(spark, monkeypatch, clients, tables):
+    """Whatever the number of blocks: the ratings, the first values, the epoch and, with several clients, the averaged items."""
+    written = []
+    monkeypatch.setattr(BT, "cut", lambda df, cut=BT.cut: written.append(df) or cut(df))
+    next(BT.train_models(frame(spark, drawn_ratings(), {0: clients}), {0: BT.Settings(1, clients, 2)}, blocks=3))
+    assert len(written) == tables
