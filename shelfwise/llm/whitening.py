@@ -165,10 +165,13 @@ def whiten(vectors: DataFrame, count: int = 32, id_col: str = "vec_id", vector_c
     def product(columns: np.ndarray) -> np.ndarray:
         return sum_over_rows(rows, size, lambda v: centred(v).T @ (centred(v) @ columns)) / n
 
-    values, components = leading_eigenpairs(product, size, min(count, size))
-    real = values > 1e-12 * variance
+    _, components = leading_eigenpairs(product, size, min(count, size))
+    components = components / np.linalg.norm(components, axis=0)
+    image = product(components)
+    values = (components * image).sum(0)  # more exact than those of the search
+    real = np.argsort(-values, kind="stable")[:(values > 1e-12 * variance).sum()]
     values, scaled = values[real], components[:, real] / np.sqrt(values[real])
-    error = float(np.abs(scaled.T @ product(scaled) - np.eye(len(values))).max()) if len(values) else 0.0
+    error = float(np.abs(scaled.T @ (image[:, real] / np.sqrt(values)) - np.eye(len(values))).max()) if len(values) else 0.0
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
