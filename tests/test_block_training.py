@@ -1,5 +1,7 @@
 """Mini-batch training against a plain NumPy loop, and what its settings change."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +136,41 @@ def test_parameters_are_written_once_per_epoch(spark, monkeypatch, clients, tabl
     monkeypatch.setattr(BT, "cut", lambda df, cut=BT.cut: written.append(df) or cut(df))
     next(BT.train_models(frame(spark, drawn_ratings(), {0: clients}), {0: BT.Settings(1, clients, 2)}, blocks=3))
     assert len(written) == tables
+
+
+def test_large_cells_are_trained_in_parts(spark, monkeypatch):
+    """Three by three smaller cells, each as ``train_cell`` trains it alone; every parameter keeps its own part's steps."""
+    monkeypatch.setattr(BT, "_PART", 100)
+    rows = sorted(drawn_ratings())
+    s = BT.Settings(steps=1, n_factors=3, batch_size=100, learning_rate=0.03, regularization=0.01, seed=9)
+    entities = spark.createDataFrame([(0, 0, side, n) for side, top in (("user", 60), ("item", 40)) for n in range(top)],
+                                     "model int, client int, side string, idx long")
+    first = {(r["side"], r["idx"]): [r["bias"], *r["factors"]] for r in BT.first_values(entities, {0: s}, None).collect()}
+    fresh = lambda w: BT.Adam(w, np.zeros_like(w), np.zeros_like(w))
+    users, items = ([fresh(np.array([first[side, n] for n in range(part, top, 3)])) for part in range(3)] for side, top in (("user", 60), ("item", 40)))
+    mean, draw = fresh(np.array([np.mean([r for *_, r in rows])])), np.random.default_rng([9, 1, 0, 0, 0, 0])
+    for shift in range(3):
+        for a in range(3):
+            b = (a + shift) % 3
+            u, i, r = (np.array(c) for c in zip(*(row for row in rows if row[0] % 3 == a and row[1] % 3 == b)))
+            BT.train_cell(users[a], items[b], mean, u // 3, i // 3, r, s, 3, draw)
+    *_, last = BT.train_models(frame(spark, rows, {0: 1}), {0: s}, blocks=1)
+    got = values(last)
+    assert abs(got["global", 0][0] - mean.weights[0]) < 1e-9
+    for side, own, top in (("user", users, 60), ("item", items, 40)):
+        assert all(np.allclose(got[side, n], own[n % 3].weights[n // 3], atol=1e-9) for n in range(top))
+
+
+def test_replaced_tables_are_removed(spark, monkeypatch):
+    """Of all written tables only those of the last step stay, so disk use doesn't grow with the number of steps."""
+    files = []
+
+    def cut(df, cut=BT.cut):
+        out = cut(df)
+        files.append(out.inputFiles()[0].removeprefix("file://"))
+        return out
+
+    monkeypatch.setattr(BT, "cut", cut)
+    *_, last = BT.train_models(frame(spark, drawn_ratings(), {0: 1}), {0: BT.Settings(3, 1, 2)})
+    assert [os.path.exists(f) for f in files] == [False, False, False, False, True]
+    assert len(values(last)) == 101
