@@ -174,3 +174,10 @@ def test_replaced_tables_are_removed(spark, monkeypatch):
     *_, last = BT.train_models(frame(spark, drawn_ratings(), {0: 1}), {0: BT.Settings(3, 1, 2)})
     assert [os.path.exists(f) for f in files] == [False, False, False, False, True]
     assert len(values(last)) == 101
+
+
+def test_ratings_in_buckets_are_removed(spark):
+    with bucketed(spark.range(10), ["id"], 2) as table:
+        files = [f.removeprefix("file://") for f in table.inputFiles()]
+        assert files and all(map(os.path.exists, files))
+    assert not any(map(os.path.exists, files))
