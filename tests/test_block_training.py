@@ -181,3 +181,12 @@ def test_ratings_in_buckets_are_removed(spark):
         files = [f.removeprefix("file://") for f in table.inputFiles()]
         assert files and all(map(os.path.exists, files))
     assert not any(map(os.path.exists, files))
+
+
+def test_first_values_are_drawn_in_many_tasks(spark):
+    """However small the ids' table is; clients and models with equal seeds start alike."""
+    entities = spark.range(200).selectExpr("explode(array(0, 1)) as model", "0 as client", "'item' as side", "id as idx").distinct()
+    out = BT.first_values(entities, {0: BT.Settings(n_factors=3), 1: BT.Settings(n_factors=2)}, None)
+    assert out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = {(r["model"], r["idx"]): r["factors"] for r in out.collect()}
+    assert len(found) == 400 and all(found[0, n][:2] == found[1, n] and len(found[0, n]) == 3 for n in range(200))
