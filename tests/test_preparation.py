@@ -121,3 +121,28 @@ def test_prepared_dataset_is_reused_until_the_input_changes(spark, sf001):
     changed = PP.prepare_from_tables(spark, folder)
     assert changed.dataset_dir != first.dataset_dir
     assert changed.dataset.ratings.count() != first.dataset.ratings.count()
+
+
+def counted(inter, seen):
+    """The interactions, with ``seen`` counting how often a row's rating is read."""
+
+    def read(text):
+        seen.add(1)
+        return text
+
+    return inter.withColumn("rating", F.udf(read, "string")("rating"))
+
+
+def test_preparation_parses_every_rating_once(spark, sf001, tmp_path):
+    from shelfwise.plans.preparation import prepare_dataset
+    from shelfwise.sources import tables
+    inter, seen = tables.interactions(spark, sf001), spark.sparkContext.accumulator(0)
+    prepare_dataset(counted(inter, seen), str(tmp_path / "dataset"))
+    assert seen.value == inter.count()
+
+
+def test_an_empty_core_of_written_rows_can_be_read(spark):
+    parsed = P.parsed_ratings(ratings(spark, [("u", "b", "0")]))
+    core = P.k_core(P.usable_ratings(parsed), 2, written=True)
+    P.discard(parsed)
+    assert core.rows == 0 and core.ratings.collect() == []
