@@ -141,6 +141,14 @@ def test_preparation_parses_every_rating_once(spark, sf001, tmp_path):
     assert seen.value == inter.count()
 
 
+def test_backtest_parses_every_rating_once(spark, sf001, monkeypatch):
+    from shelfwise.plans import modeling
+    inter, seen = modeling.tables.interactions(spark, sf001), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(modeling.tables, "interactions", lambda *_: counted(inter, seen))
+    assert modeling.backtested_model(spark, sf001, ("2026-05-01",), epochs=1, n_factors=2).first()["n_train"] > 0
+    assert seen.value == inter.count()
+
+
 def test_an_empty_core_of_written_rows_can_be_read(spark):
     parsed = P.parsed_ratings(ratings(spark, [("u", "b", "0")]))
     core = P.k_core(P.usable_ratings(parsed), 2, written=True)
