@@ -183,6 +183,15 @@ def test_ratings_in_buckets_are_removed(spark):
     assert not any(map(os.path.exists, files))
 
 
+def test_an_epoch_reads_every_rating_once(spark, monkeypatch):
+    """Each of its strata reads files of its own."""
+    read = []
+    monkeypatch.setattr(BT, "_train_stratum", lambda state, cells, *rest, train=BT._train_stratum: read.append(cells.inputFiles()) or train(state, cells, *rest))
+    next(BT.train_models(frame(spark, drawn_ratings(), {0: 1}), {0: BT.Settings(1, 1, 2)}, blocks=3))
+    files = [f for stratum in read for f in stratum]
+    assert len(read) == 3 and all(read) and len(files) == len(set(files))
+
+
 def test_first_values_are_drawn_in_many_tasks(spark):
     """However small the ids' table is; clients and models with equal seeds start alike."""
     entities = spark.range(200).selectExpr("explode(array(0, 1)) as model", "0 as client", "'item' as side", "id as idx").distinct()
