@@ -194,3 +194,10 @@ def test_tuning_tests_only_the_model_with_the_lowest_validation_error(spark, sf0
     assert len(written["factors"]) == best["n_factors"]
     with pytest.raises(ValueError, match="out of bounds"):
         modeling.tuned_model(spark, sf001, [(201, 0.1)])
+
+
+def test_tuning_scores_models_only_after_their_last_epoch(spark, sf001, monkeypatch):
+    scored = []
+    monkeypatch.setattr(modeling.BT, "model_errors", lambda *given, errors=modeling.BT.model_errors: scored.append(given) or errors(*given))
+    rows = modeling.tuned_model(spark, sf001, [(2, 0.003), (3, 0.003)], epochs=3).collect()
+    assert len(scored) == 1 and all(r["val_rmse"] > 0 for r in rows)
